@@ -7,6 +7,7 @@ so that written tables and checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,18 +29,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when it is unset: the library never falls back to a machine-local
-    folder, which would not survive executor loss on a cluster.
+    On a cluster it must be set: a machine-local folder would not survive the
+    loss of an executor, so the library then raises. Only a local-mode session
+    (a single machine, as in tests) without the setting gets a fresh folder of
+    its own.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder on shared storage"
+            )
+        value = tempfile.mkdtemp(prefix="permway-")
     spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    return spark.sparkContext.getCheckpointDir() or value
 
 
 def new_work_root(spark: SparkSession, name: str = "build") -> str:
