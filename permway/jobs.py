@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from permway.operators import quality, raster
 from permway.operators.spatial import points_in_polygon
-from permway.plans import elevation, reports, stations
+from permway.plans import elevation, refresh, reports, stations
 from permway.plans.network import RailNetwork
 from permway.session import apply_recommended_conf, new_work_root
 from permway.sources import osm
-from permway.store import TableStore
+from permway.store import TableStore, row_count_summary
+from permway.streaming import ingest
 
 # A coarse outline of Czechia as (lon, lat), the default area of the ways load.
 CZECHIA_OUTLINE = [
@@ -477,3 +478,61 @@ def route_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(merged & F.col("_matched").isNotNull(), F.coalesce("_pct", F.lit(0.0))).alias("electrified_pct"),
         "min_z", "max_z",
     )
+
+
+# --- incremental maintenance and streaming ------------------------------------------------------
+
+def refresh_changed_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild lines, segments and shares of routes whose current survey feature is new or
+    replaced since the stored build, replacing their old rows; returns the lines table."""
+    net = open_network(spark, source_dir)
+    return refresh.refresh_changed(net).select("route_id", "n_vertices", "geom")
+
+
+def stream_route_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming ingest of survey deliveries keeping lines, segments and shares current."""
+    return ingest.ingest_route_deliveries(open_network(spark, source_dir), source_dir)
+
+
+def stream_way_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming ingest of way responses into the typed ways table."""
+    net = open_network(spark, source_dir)
+    return ingest.ingest_ways(spark, source_dir, net.store).select(*osm.WAY_COLUMNS)
+
+
+def stream_station_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming ingest of station nodes with duplicate removal."""
+    net = open_network(spark, source_dir)
+    return ingest.ingest_stations(spark, source_dir, net.store).select("station_id", "name", "lon", "lat")
+
+
+def stream_lidar_sheets_to_terrain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental terrain build: tiles of sheets that received points are rebuilt."""
+    net = open_network(spark, source_dir)
+    return ingest.ingest_lidar(spark, source_dir, net.store)
+
+
+def stream_relation_fetches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming ingest of relation responses into the route index and route rails."""
+    net = open_network(spark, source_dir)
+    return ingest.ingest_relations(spark, source_dir, net.store).select("route_id", "ref", "name")
+
+
+BUILD_STEPS = [
+    "route_index", "route_rejects", "route_rails", "ways", "way_tag_failures", "stations",
+    "processed_routes", "quarantined_features", "route_lines", "route_line_rejects", "route_vertices",
+    "route_lengths", "even_lines", "even_rejects", "way_segments", "even_way_segments", "route_tags",
+    "station_relation", "even_station_relation", "terrain_tiles", "draped_lines", "even_draped_lines",
+    "corrected_lines", "even_corrected_lines",
+]
+
+
+def build_network_database(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build of every table in dependency order; returns each table's row count."""
+    net = open_network(spark, source_dir)
+    for step in BUILD_STEPS:
+        getattr(net, step)()
+    profile = raster.tile_profile(net.terrain_tiles(), "dmr").first()
+    if profile["n_bad"]:
+        raise ValueError(f"terrain build produced {profile['n_bad']} malformed tiles")
+    return row_count_summary(net.store, BUILD_STEPS)
