@@ -78,16 +78,18 @@ def with_halo(
     partition columns; keep only rows where ``_seq_home`` is true after the
     window functions have run.
     """
-    if before > chunk or after > chunk:
-        raise ValueError("halo wider than a chunk")
     p = F.col(pos)
     c = F.floor(p / chunk)
+    r = F.pmod(p, chunk)
     home = df.withColumns({_CHUNK: c, _HOME: F.lit(True)})
     parts = [home]
-    if before > 0:
-        parts.append(df.filter(F.pmod(p, chunk) >= chunk - before).withColumns({_CHUNK: c + 1, _HOME: F.lit(False)}))
-    if after > 0:
-        parts.append(df.filter(F.pmod(p, chunk) < after).withColumns({_CHUNK: c - 1, _HOME: F.lit(False)}))
+    # A row is copied to every later chunk whose start lies at most `before`
+    # positions after it, and to every earlier chunk whose end lies at most
+    # `after` positions before it.
+    for k in range(1, -(-before // chunk) + 1):
+        parts.append(df.filter(r >= k * chunk - before).withColumns({_CHUNK: c + k, _HOME: F.lit(False)}))
+    for k in range(1, -(-after // chunk) + 1):
+        parts.append(df.filter(r < after - (k - 1) * chunk).withColumns({_CHUNK: c - k, _HOME: F.lit(False)}))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

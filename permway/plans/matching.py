@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from permway.operators.sequence import chunk_by, finish_halo, running_sum, with_halo
+from permway.operators.sequence import DEFAULT_CHUNK, chunk_by, finish_halo, running_sum, with_halo
 from permway.operators.spatial import nearest_segment
 
 DEFAULT_CELL = 0.001
@@ -58,7 +58,7 @@ def nearest_ways(
     return best.select("route_id", "idx", "way_id", "maxspeed", "dist")
 
 
-def segments(nearest: DataFrame) -> DataFrame:
+def segments(nearest: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Cut routes into runs of constant despiked speed; one row per (route, way, run).
 
     Despiking is one pass over raw values: a vertex whose speed differs from
@@ -67,7 +67,7 @@ def segments(nearest: DataFrame) -> DataFrame:
     ``idx`` must be dense per route.
     """
     framed, part = with_halo(nearest.select("route_id", "idx", "way_id", "maxspeed"),
-                             ["route_id"], "idx", before=2, after=1)
+                             ["route_id"], "idx", before=2, after=1, chunk=chunk)
     w = Window.partitionBy(*part).orderBy("idx")
     prev_s, next_s = F.lag("maxspeed").over(w), F.lead("maxspeed").over(w)
     spike = F.coalesce((prev_s != F.col("maxspeed")) & (prev_s == next_s), F.lit(False))
@@ -77,7 +77,7 @@ def segments(nearest: DataFrame) -> DataFrame:
     })
     d = d.withColumn("flag", F.when(F.lag("d_speed").over(w) != F.col("d_speed"), 1))
     d = finish_halo(d)
-    runs = running_sum(d, ["route_id"], ["idx"], F.col("flag"), "run", chunk_by("idx"))
+    runs = running_sum(d, ["route_id"], ["idx"], F.col("flag"), "run", chunk_by("idx", chunk))
     return runs.groupBy("route_id", F.col("d_way").alias("way_id"), "run").agg(
         F.min("idx").cast("int").alias("start_order"),
         F.max("idx").cast("int").alias("end_order"),
