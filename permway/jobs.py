@@ -536,3 +536,16 @@ def build_network_database(spark: SparkSession, source_dir: str) -> DataFrame:
     if profile["n_bad"]:
         raise ValueError(f"terrain build produced {profile['n_bad']} malformed tiles")
     return row_count_summary(net.store, BUILD_STEPS)
+
+
+# --- rejection reports ----------------------------------------------------------------------
+
+def quarantined_survey_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survey features that fail validation, with every rule they break."""
+    return open_network(spark, source_dir).quarantined_features().select(
+        "feature_id", "route_id", "loaded_at", "reasons")
+
+
+def unmergeable_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current survey routes whose parts do not form one chain (gap, branch or ring)."""
+    return open_network(spark, source_dir).route_line_rejects().select("route_id", "reason")
