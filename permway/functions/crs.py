@@ -53,7 +53,7 @@ LAEA_FALSE_EASTING = 4321000.0
 LAEA_FALSE_NORTHING = 3210000.0
 
 LATITUDE_STEPS = 6
-VINCENTY_STEPS = 10
+VINCENTY_STEPS = 6
 
 
 def _ellipsoid(params: tuple[float, float]) -> tuple[float, float, float]:

@@ -69,23 +69,27 @@ def fill_gaps(cells: DataFrame, grids: DataFrame, max_distance: int = FILL_DISTA
         cells.filter(F.col("z").isNotNull()).select("sheet", "row", "col", "z"),
         ["sheet", "row", "col"], "left",
     )
-    by_row = Window.partitionBy("sheet", "row").orderBy("col")
-    by_col = Window.partitionBy("sheet", "col").orderBy("row")
+    # The nearest valid cell on each side is the last valid cell seen in a
+    # running frame (incremental, linear per grid line); it counts only when it
+    # lies within max_distance pixels. A descending order gives the next one.
+    upto = (Window.unboundedPreceding, -1)
+    left = Window.partitionBy("sheet", "row").orderBy("col").rowsBetween(*upto)
+    right = Window.partitionBy("sheet", "row").orderBy(F.col("col").desc()).rowsBetween(*upto)
+    above = Window.partitionBy("sheet", "col").orderBy("row").rowsBetween(*upto)
+    below = Window.partitionBy("sheet", "col").orderBy(F.col("row").desc()).rowsBetween(*upto)
     src_c = F.when(F.col("z").isNotNull(), F.struct(F.col("col").alias("p"), F.col("z").alias("v")))
     src_r = F.when(F.col("z").isNotNull(), F.struct(F.col("row").alias("p"), F.col("z").alias("v")))
     d = max_distance
-    g = grid.withColumns({
-        "_l": F.last(src_c, ignorenulls=True).over(by_row.rowsBetween(-d, -1)),
-        "_r": F.first(src_c, ignorenulls=True).over(by_row.rowsBetween(1, d)),
-    }).withColumns({
-        "_u": F.last(src_r, ignorenulls=True).over(by_col.rowsBetween(-d, -1)),
-        "_d": F.first(src_r, ignorenulls=True).over(by_col.rowsBetween(1, d)),
-    })
+    g = grid.withColumn("_l", F.last(src_c, ignorenulls=True).over(left)) \
+        .withColumn("_r", F.last(src_c, ignorenulls=True).over(right)) \
+        .withColumn("_u", F.last(src_r, ignorenulls=True).over(above)) \
+        .withColumn("_d", F.last(src_r, ignorenulls=True).over(below))
 
     def term(name: str, here: Column) -> tuple[Column, Column]:
         dist = F.abs(here - F.col(f"{name}.p")).cast("double")
-        return (F.coalesce(F.col(f"{name}.v") / dist, F.lit(0.0)),
-                F.coalesce(F.lit(1.0) / dist, F.lit(0.0)))
+        near = dist <= d
+        return (F.when(near, F.col(f"{name}.v") / dist).otherwise(F.lit(0.0)),
+                F.when(near, F.lit(1.0) / dist).otherwise(F.lit(0.0)))
 
     parts = [term("_l", F.col("col")), term("_r", F.col("col")), term("_u", F.col("row")), term("_d", F.col("row"))]
     num = parts[0][0] + parts[1][0] + parts[2][0] + parts[3][0]

@@ -17,6 +17,7 @@ _ROOT = Path(__file__).resolve().parent
 _PARTS = {
     "catalogue_routes": "sources/catalogue_routes.sql",
     "station_candidates": "sources/station_candidates.sql",
+    "lidar_cells": "operators/lidar_cells.sql",
 }
 
 ORACLE_FILES = {
@@ -31,6 +32,7 @@ ORACLE_FILES = {
     "load_survey_routes": "sources/processed_routes.sql",
     "way_version_history": "sources/way_version_history.sql",
     "rasterize_lidar_points": "operators/lidar_cells.sql",
+    "fill_terrain_gaps": "operators/filled_cells.sql",
     "lidar_sheet_profile": "operators/lidar_sheet_profile.sql",
     "key_violation_report": "operators/key_violations.sql",
     "orphan_reference_report": "operators/orphan_references.sql",
