@@ -30,31 +30,47 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def running_sum(
+def running_sums(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    value: Column,
-    out: str,
+    values: dict[str, Column],
     chunk_of: Column,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over rows up to this one (or before it) in ``order``.
+    """Add, for each ``out: value``, the sum of ``value`` over rows up to this one (or before
+    it) in ``order``, all in one pass.
 
     ``chunk_of`` must be non-decreasing in ``order`` within ``keys`` (for
     example ``floor(idx / size)``). NULL values add nothing.
     """
-    keyed = df.withColumn(_CHUNK, chunk_of).withColumn("_seq_v", F.coalesce(value, F.lit(0)))
-    totals = keyed.groupBy(*keys, _CHUNK).agg(F.sum("_seq_v").alias("_seq_total"))
+    names = list(values)
+    tmp = {f"_seq_v{i}": F.coalesce(values[n], F.lit(0)) for i, n in enumerate(names)}
+    keyed = df.withColumn(_CHUNK, chunk_of).withColumns(tmp)
+    totals = keyed.groupBy(*keys, _CHUNK).agg(*[F.sum(t).alias(f"{t}_total") for t in tmp])
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_seq_off", F.coalesce(F.sum("_seq_total").over(before), F.lit(0)))
-    joined = keyed.join(offsets.drop("_seq_total"), [*keys, _CHUNK])
+    offsets = totals.select(*keys, _CHUNK, *[
+        F.coalesce(F.sum(f"{t}_total").over(before), F.lit(0)).alias(f"{t}_off") for t in tmp])
+    joined = keyed.join(offsets, [*keys, _CHUNK])
     end = 0 if inclusive else -1
     within = Window.partitionBy(*keys, _CHUNK).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, end)
-    return (
-        joined.withColumn(out, F.col("_seq_off") + F.coalesce(F.sum("_seq_v").over(within), F.lit(0)))
-        .drop(_CHUNK, "_seq_off", "_seq_v")
-    )
+    out = joined.withColumns({
+        n: F.col(f"{t}_off") + F.coalesce(F.sum(t).over(within), F.lit(0)) for n, t in zip(names, tmp)
+    })
+    return out.drop(_CHUNK, *tmp, *[f"{t}_off" for t in tmp])
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    value: Column,
+    out: str,
+    chunk_of: Column,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over rows up to this one (or before it) in ``order``."""
+    return running_sums(df, keys, order, {out: value}, chunk_of, inclusive)
 
 
 def ordinal(

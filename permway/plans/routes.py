@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from permway.functions import crs
 from permway.functions.geometry import planar_distance
 from permway.operators import merge
-from permway.operators.sequence import chunk_by, running_sum, with_neighbours
+from permway.operators.sequence import chunk_by, running_sums, with_neighbours
 
 EVEN_STEP_M = 10.0
 
@@ -57,8 +57,8 @@ def chainage(vertices: DataFrame) -> DataFrame:
         "seg_deg": F.coalesce(planar_distance(F.col("prev_lon"), F.col("prev_lat"), F.col("lon"), F.col("lat")),
                               F.lit(0.0)),
     }).drop("prev_lon", "prev_lat")
-    v = running_sum(v, ["route_id"], ["idx"], F.col("seg_m"), "chain_m", chunk_by("idx"))
-    return running_sum(v, ["route_id"], ["idx"], F.col("seg_deg"), "chain_deg", chunk_by("idx"))
+    return running_sums(v, ["route_id"], ["idx"], {"chain_m": F.col("seg_m"), "chain_deg": F.col("seg_deg")},
+                        chunk_by("idx"))
 
 
 def lengths(chain: DataFrame) -> DataFrame:
