@@ -549,3 +549,23 @@ def quarantined_survey_features(spark: SparkSession, source_dir: str) -> DataFra
 def unmergeable_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current survey routes whose parts do not form one chain (gap, branch or ring)."""
     return open_network(spark, source_dir).route_line_rejects().select("route_id", "reason")
+
+
+# --- files ------------------------------------------------------------------------------------
+
+def export_terrain_rasters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One DEFLATE GeoTIFF per LiDAR sheet from the gap-filled 5 m grid, written below the
+    job's work folder; returns ``(sheet, path, n_bytes)``."""
+    from permway.sources import files
+    net = open_network(spark, source_dir)
+    return net.store.write("exported_rasters", files.export_rasters(
+        net.filled_cells(), net.lidar_grids(), f"{net.store.root}/rasters"))
+
+
+def decode_terrain_rasters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exported sheet GeoTIFFs read back as 32 x 32 tiles with georeference and heights."""
+    from permway.sources import files
+    net = open_network(spark, source_dir)
+    folder = f"{net.store.root}/rasters"
+    net.store.write("exported_rasters", files.export_rasters(net.filled_cells(), net.lidar_grids(), folder))
+    return files.decode_rasters(files.read_binary(spark, folder, "*.tif"), tile_size=32)

@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from permway.session import local_path
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -59,13 +61,11 @@ def _las_points(buf: bytes) -> np.ndarray:
     if buf[:4] != b"LASF":
         raise ValueError("not a LAS file")
     offset = struct.unpack_from("<I", buf, 96)[0]
-    fmt = buf[104] & 0x3F
     rec_len = struct.unpack_from("<H", buf, 105)[0]
     count = struct.unpack_from("<I", buf, 107)[0]
     if count == 0 and len(buf) >= 255:
         count = struct.unpack_from("<Q", buf, 247)[0]
     sx, sy, sz, ox, oy, oz = struct.unpack_from("<6d", buf, 131)
-    del fmt
     raw = np.frombuffer(buf, dtype=np.uint8, count=count * rec_len, offset=offset).reshape(count, rec_len)
     xyz = raw[:, :12].copy().view("<i4").reshape(count, 3).astype(np.float64)
     return np.column_stack([xyz[:, 0] * sx + ox, xyz[:, 1] * sy + oy, xyz[:, 2] * sz + oz])
@@ -359,6 +359,7 @@ def export_rasters(cells: DataFrame, grids: DataFrame, out_dir: str, res: float
     file system).
     """
     j = cells.join(grids.select("sheet", "ulx", "uly", "width", "height"), "sheet")
+    folder = local_path(out_dir)
 
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
         sheet = pdf["sheet"].iloc[0]
@@ -366,8 +367,8 @@ def export_rasters(cells: DataFrame, grids: DataFrame, out_dir: str, res: float
         arr = np.full((h, w), np.nan)
         arr[pdf["row"].to_numpy(), pdf["col"].to_numpy()] = pdf["z"].to_numpy(dtype=float)
         data = write_geotiff(arr, float(pdf["ulx"].iloc[0]), float(pdf["uly"].iloc[0]), res)
-        os.makedirs(out_dir, exist_ok=True)
-        path = f"{out_dir}/{sheet}.tif"
+        os.makedirs(folder, exist_ok=True)
+        path = f"{folder}/{sheet}.tif"
         with open(path, "wb") as fh:
             fh.write(data)
         return pd.DataFrame({"sheet": [sheet], "path": [path], "n_bytes": [len(data)]})
