@@ -16,7 +16,7 @@ from permway.operators import quality, raster
 from permway.operators.spatial import points_in_polygon
 from permway.plans import elevation, refresh, reports, stations
 from permway.plans.network import RailNetwork
-from permway.session import apply_recommended_conf, new_work_root
+from permway.session import apply_recommended_conf, new_work_root, ship_package
 from permway.sources import osm
 from permway.store import TableStore, row_count_summary
 from permway.streaming import ingest
@@ -35,6 +35,7 @@ CZECHIA_OUTLINE = [
 def open_network(spark: SparkSession, source_dir: str) -> RailNetwork:
     """A network build over ``source_dir`` with a fresh store below the checkpoint folder."""
     apply_recommended_conf(spark)
+    ship_package(spark)
     return RailNetwork(spark, source_dir, TableStore(spark, new_work_root(spark)))
 
 

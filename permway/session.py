@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,22 @@ def local_path(uri: str) -> str:
     if "://" in uri:
         raise ValueError(f"{uri} is not a mounted file system path")
     return uri
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``permway`` importable on executors by adding it as a Python file once per
+    application (for clusters where it is not installed)."""
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="permway-pkg-")) / "permway.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in package.rglob("*"):
+            if f.is_file() and "__pycache__" not in f.parts:
+                z.write(f, f"permway/{f.relative_to(package)}")
+    spark.sparkContext.addPyFile(str(archive))
+    _SHIPPED.add(app)
