@@ -394,7 +394,8 @@ def station_terrain_heights(spark: SparkSession, source_dir: str) -> DataFrame:
     from permway.functions import crs
     from permway.operators.spatial import tile_grid_size
     net = open_network(spark, source_dir)
-    st = crs.wgs84_to_krovak(net.stations().select("station_id", "lon", "lat"), "lon", "lat", "x", "y")
+    st = net.store.write("station_points_5514", crs.wgs84_to_krovak(
+        net.stations().select("station_id", "lon", "lat"), "lon", "lat", "x", "y"))
     tiles = net.terrain_tiles()
     s = raster.sample_first_tile(st, ["station_id"], tiles, ("x", "y"), tile_grid_size(tiles))
     return s.join(st.select("station_id", "x", "y"), "station_id").select("station_id", "x", "y", "rid", "value")

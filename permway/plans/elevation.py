@@ -32,6 +32,9 @@ def dtm_samples(points_wgs84: DataFrame, tiles: DataFrame, grid: float | None =
     """Every covering EU DTM tile under each point ``(route_id, idx, lon, lat)``, projected
     to ETRS89-LAEA; an uncovered point keeps one row with NULL ``rid`` and ``value``."""
     pts = crs.wgs84_to_laea(points_wgs84.select("route_id", "idx", "lon", "lat"), "lon", "lat")
+    # Cut the projection's long expression chain before the joins, so that the
+    # optimiser never propagates constraints through it.
+    pts = pts.checkpoint(eager=True)
     s = sample_all_tiles(pts, ["route_id", "idx"], tiles, ("x3035", "y3035"), grid)
     return s.join(pts.select("route_id", "idx", "x3035", "y3035"), ["route_id", "idx"]).select(
         "route_id", "idx", "x3035", "y3035", "rid", "value")
