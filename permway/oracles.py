@@ -18,6 +18,7 @@ _PARTS = {
     "catalogue_routes": "sources/catalogue_routes.sql",
     "station_candidates": "sources/station_candidates.sql",
     "lidar_cells": "operators/lidar_cells.sql",
+    "filled_cells": "operators/filled_cells.sql",
 }
 
 ORACLE_FILES = {
@@ -33,6 +34,8 @@ ORACLE_FILES = {
     "way_version_history": "sources/way_version_history.sql",
     "rasterize_lidar_points": "operators/lidar_cells.sql",
     "fill_terrain_gaps": "operators/filled_cells.sql",
+    "tile_terrain_grid": "operators/terrain_tiles.sql",
+    "build_terrain_model": "operators/terrain_tiles.sql",
     "lidar_sheet_profile": "operators/lidar_sheet_profile.sql",
     "key_violation_report": "operators/key_violations.sql",
     "orphan_reference_report": "operators/orphan_references.sql",
@@ -46,8 +49,9 @@ def _read(rel: str) -> str:
 
 def oracle_sql_for(name: str) -> str:
     sql = _read(ORACLE_FILES[name])
-    for part, rel in _PARTS.items():
-        sql = sql.replace("{" + part + "}", _read(rel))
+    while any("{" + part + "}" in sql for part in _PARTS):
+        for part, rel in _PARTS.items():
+            sql = sql.replace("{" + part + "}", _read(rel))
     return sql
 
 
