@@ -138,7 +138,7 @@ def rail_rows(ways: DataFrame) -> DataFrame:
 
 def typed_ways(ways: DataFrame) -> DataFrame:
     """The ways table: first-fetched ``railway=rail`` ways with six typed tag columns."""
-    first = first_fetch(rail_rows(ways), "way_id")
+    first = first_fetch(rail_rows(ways).select("way_id", "fetched_at", "tags", "geometry"), "way_id")
     return first.select(
         "way_id",
         T.bounded_text(T.tag("tags", "electrified")).alias("electrified"),
@@ -157,7 +157,7 @@ WAY_COLUMNS = ["way_id", "electrified", "voltage", "gauge", "maxspeed", "tracks"
 
 def tag_cast_failures(ways: DataFrame) -> DataFrame:
     """Tag values of loaded ways that fail their type (``not_integer``) or length (``too_long``)."""
-    first = first_fetch(rail_rows(ways), "way_id")
+    first = first_fetch(rail_rows(ways).select("way_id", "fetched_at", "tags"), "way_id")
     entries = F.array(*[
         F.struct(F.lit(name).alias("tag_name"), T.tag("tags", name).alias("tag_value"))
         for name in T.WAY_TAGS
