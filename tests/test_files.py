@@ -62,6 +62,7 @@ def test_zip_expansion(spark):
 
 def test_shapefile_round_trip(spark):
     d = _folder()
+    # Made-up route features and attributes for the round trip.
     feats = [
         ({"ID": "5100243", "POPIS": "Trať Raky"}, [[(-1.0, -2.0, 300.0, None), (-3.0, -4.0, 301.0, 5.0)],
                                                   [(-3.0, -4.0, 302.0, None), (-6.0, -7.0, 303.0, None)]]),
