@@ -109,3 +109,30 @@ def test_refresh_twice_changes_nothing(spark):
     assert first == second
     assert first == _rows(net.route_lines(), ["route_id", "n_vertices", "geom"])
     assert net.store.read(refresh.SEGMENTS).filter(F.col("route_id").isNull()).count() == 0
+
+
+def test_refresh_after_new_deliveries_equals_full_rebuild(spark):
+    import os
+
+    import pyarrow.compute as pc
+
+    from permway.plans import refresh
+    source = data_dir("sf0.1")
+    early = tempfile.mkdtemp(prefix="run-")
+    for name in ["rail_ways", "rail_relations", "station_nodes", "lidar_points", "dtm_tiles"]:
+        os.symlink(f"{source}/{name}.parquet", f"{early}/{name}.parquet")
+    routes = pq.read_table(f"{source}/survey_routes.parquet")
+    cutoff = sorted(routes.column("loaded_at").to_pylist())[len(routes) // 2]
+    pq.write_table(routes.filter(pc.less(routes.column("loaded_at"), cutoff)), f"{early}/survey_routes.parquet")
+
+    store = _store(spark)
+    refresh.refresh_changed(RailNetwork(spark, early, store))
+    later = RailNetwork(spark, source, store)
+    got = refresh.refresh_changed(later)
+    full = RailNetwork(spark, source, _store(spark))
+    cols = ["route_id", "n_vertices", "geom"]
+    assert _rows(got, cols) == _rows(full.route_lines(), cols)
+    seg_cols = ["way_id", "route_id", "start_order", "end_order"]
+    assert _rows(store.read(refresh.SEGMENTS), seg_cols) == _rows(full.way_segments(), seg_cols)
+    tag_cols = ["route_id", "tag_value", "tag_portion"]
+    assert _rows(store.read(refresh.TAGS), tag_cols) == _rows(full.route_tags(), tag_cols)
