@@ -53,7 +53,7 @@ LAEA_FALSE_EASTING = 4321000.0
 LAEA_FALSE_NORTHING = 3210000.0
 
 LATITUDE_STEPS = 6
-VINCENTY_STEPS = 6
+VINCENTY_STEPS = 10
 
 
 def _ellipsoid(params: tuple[float, float]) -> tuple[float, float, float]:
@@ -294,7 +294,8 @@ def wgs84_to_laea(df: DataFrame, lon: str, lat: str, x_out: str = "x3035", y_out
 def with_geodesic_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2: str, out: str) -> DataFrame:
     """Add the WGS 84 ellipsoidal geodesic distance (m) between two points (Vincenty's inverse).
 
-    Heights are ignored. Identical points give 0; a NULL point gives NULL.
+    Heights are ignored. Identical points give 0; a NULL point gives NULL, and so do
+    nearly opposite points of the globe, for which the steps don't settle.
     """
     a, f, _ = _ellipsoid(WGS_84)
     b = a * (1 - f)
@@ -354,5 +355,6 @@ def with_geodesic_distance(df: DataFrame, lon1: str, lat1: str, lon2: str, lat2:
     d_sigma = Bc * ss * (cos2sm + Bc / 4 * (cs * (-1 + 2 * cos2sm * cos2sm)
                                              - Bc / 6 * cos2sm * (-3 + 4 * ss * ss) * (-3 + 4 * cos2sm * cos2sm)))
     dist = b * A * (F.atan2(ss, cs) - d_sigma)
-    df = df.withColumn(out, F.when(ss == 0, F.lit(0.0)).otherwise(dist))
+    settled = F.abs(lam - F.col(_tmp(p, f"lam{VINCENTY_STEPS - 1}"))) < 1e-11
+    df = df.withColumn(out, F.when(ss == 0, F.lit(0.0)).when(settled, dist))
     return _drop_tmp(df)

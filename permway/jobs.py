@@ -2,7 +2,8 @@
 
 ``source_dir`` is a folder holding the raw tables (``rail_ways.parquet``,
 ``rail_relations.parquet``, ``station_nodes.parquet``, ``survey_routes.parquet``,
-``lidar_points.parquet``, ``dtm_tiles.parquet``). Each call builds what it needs
+``lidar_points.parquet``, ``dtm_tiles.parquet``, ``osm_responses.parquet``,
+``delivered_files.parquet``). Each call builds what it needs
 in a fresh folder below ``spark.checkpoint.dir`` and writes the tables named in
 its description there.
 """
@@ -17,7 +18,7 @@ from permway.operators.spatial import points_in_polygon
 from permway.plans import elevation, refresh, reports, stations
 from permway.plans.network import RailNetwork
 from permway.session import apply_recommended_conf, new_work_root, ship_package
-from permway.sources import osm
+from permway.sources import deliveries, osm
 from permway.store import TableStore, row_count_summary
 from permway.streaming import ingest
 
@@ -553,6 +554,57 @@ def unmergeable_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_network(spark, source_dir).route_line_rejects().select("route_id", "reason")
 
 
+# --- responses and deliveries ------------------------------------------------------------------
+
+def load_osm_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every way, node and relation of the usable raw OSM responses as a typed row; the
+    others are stored with a reason."""
+    from permway.sources import responses
+    store = open_network(spark, source_dir).store
+    raw = spark.read.parquet(f"{source_dir}/osm_responses.parquet")
+    store.write("rejected_responses", responses.rejected_responses(raw))
+    return store.write("osm_elements", responses.response_elements(raw))
+
+
+def load_track_axes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The map routes table: one measured line per record of the delivered shapefiles; unfit
+    records and archives are stored with a reason."""
+    store = open_network(spark, source_dir).store
+    delivered = spark.read.parquet(f"{source_dir}/delivered_files.parquet")
+    records = store.write("track_axis_records", deliveries.read_track_axes(delivered))
+    store.write("rejected_track_axes", records.where("reason is not null").select("file_id", "record", "reason"))
+    return store.write("map_routes", records.where("reason is null").drop("reason"))
+
+
+def load_terrain_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every LiDAR sheet that is listed or delivered: loaded, missing or unreadable. The points
+    are stored, and so are listed feeds that were never delivered."""
+    store = open_network(spark, source_dir).store
+    delivered = spark.read.parquet(f"{source_dir}/delivered_files.parquet")
+    store.write("missing_feeds", deliveries.listed_sheets(delivered)[1])
+    points = store.write("sheet_points", deliveries.read_sheet_points(delivered))
+    return deliveries.account_for_sheets(delivered, points)
+
+
+def sheet_download_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archives that the terrain registry's feeds list and that haven't been delivered yet."""
+    delivered = spark.read.parquet(f"{source_dir}/delivered_files.parquet")
+    present = delivered.select(F.element_at(F.split("path", "/"), -1).alias("filename"))
+    return deliveries.listed_sheets(delivered)[0].join(present, "filename", "left_anti").select("url", "filename")
+
+
+def decode_lidar_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points of all readable sheet archives, LAS or XYZ."""
+    delivered = spark.read.parquet(f"{source_dir}/delivered_files.parquet")
+    return deliveries.read_sheet_points(delivered).where("seq > 0")
+
+
+def rail_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected networks of rail ways: ways belong together if they share a vertex, directly
+    or through others."""
+    return reports.way_components(open_network(spark, source_dir).ways())
+
+
 # --- files ------------------------------------------------------------------------------------
 
 def export_terrain_rasters(spark: SparkSession, source_dir: str) -> DataFrame:

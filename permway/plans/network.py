@@ -66,11 +66,10 @@ class RailNetwork:
                 "route_index", osm.route_index(self.route_status()), ["route_id"])
         return self._memo["route_index"]
 
+    @_cached
     def route_rejects(self) -> DataFrame:
-        if "route_rejects" not in self._memo:
-            self._memo["route_rejects"] = self.store.append_new(
-                "route_rejects", osm.rejected_routes(self.route_status()), ["route_id"])
-        return self._memo["route_rejects"]
+        """Catalogue routes left out, less those that have reached the index since."""
+        return osm.rejected_routes(self.route_status()).join(self.route_index(), "route_id", "left_anti")
 
     def route_rails(self) -> DataFrame:
         """Member rails of indexed routes, with load-order ids; loaded routes are skipped."""
@@ -95,9 +94,12 @@ class RailNetwork:
     def way_tag_failures(self) -> DataFrame:
         return osm.tag_cast_failures(self.raw.rail_ways)
 
-    @_cached
     def station_candidates(self) -> DataFrame:
-        return osm.station_candidates(self.raw.station_nodes)
+        """Named nodes of all loads so far (insert-if-absent), before duplicates go."""
+        if "station_candidates" not in self._memo:
+            self._memo["station_candidates"] = self.store.append_new(
+                "station_candidates", osm.station_candidates(self.raw.station_nodes), ["station_id"])
+        return self._memo["station_candidates"]
 
     @_cached
     def stations(self) -> DataFrame:

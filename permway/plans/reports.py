@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permway.functions import crs
+from permway.operators.components import connected_components
 
 
 def speed_bands(profile: DataFrame) -> DataFrame:
@@ -99,3 +100,16 @@ def stale_routes(raw_ways: DataFrame, kept: DataFrame, segs: DataFrame) -> DataF
     changed = j.filter(differs).groupBy("way_id").agg(F.min("fetched_at").alias("first_change_at"))
     used = segs.select("route_id", "way_id").distinct()
     return used.join(changed, "way_id").select("route_id", "way_id", "first_change_at")
+
+
+def way_components(ways: DataFrame) -> DataFrame:
+    """The component of each way (its lowest way id) and how many ways it has."""
+    points = ways.select("way_id", F.explode("geom").alias("p")).select("way_id", "p.x", "p.y").distinct()
+    # Each way hangs on the lowest way at a vertex, so a busy junction gives no pairs.
+    lowest = points.groupBy("x", "y").agg(F.min("way_id").alias("dst"))
+    edges = points.join(lowest, ["x", "y"]).select(F.col("way_id").alias("src"), "dst")
+    found = connected_components(edges)
+    rows = ways.select("way_id").join(found.withColumnRenamed("node", "way_id"), "way_id", "left")
+    rows = rows.select("way_id", F.coalesce("component", "way_id").alias("component_id"))
+    sizes = rows.groupBy("component_id").agg(F.count("*").alias("n_ways"))
+    return rows.join(sizes, "component_id").select("way_id", "component_id", "n_ways")

@@ -29,20 +29,14 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, which must be set.
 
-    On a cluster it must be set: a machine-local folder would not survive the
-    loss of an executor, so the library then raises. Only a local-mode session
-    (a single machine, as in tests) without the setting gets a fresh folder of
-    its own.
+    It has to be on storage that all executors share: a machine-local folder
+    would not survive the loss of an executor.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-            )
-        value = tempfile.mkdtemp(prefix="permway-")
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on shared storage")
     spark.sparkContext.setCheckpointDir(value)
     return spark.sparkContext.getCheckpointDir() or value
 

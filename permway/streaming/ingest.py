@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from permway.operators import raster
 from permway.plans.network import RailNetwork
-from permway.plans.refresh import changed_routes, refresh_routes
+from permway.plans.refresh import built_features, changed_routes, refresh_routes
 from permway.sources import osm, survey
 from permway.sources.tables import SCHEMAS
 from permway.store import TableStore
@@ -28,12 +28,11 @@ from permway.store import TableStore
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
                 files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of ``folder`` matching ``glob`` (default ``<table>*.parquet``)."""
+    """A stream over the Parquet files, or folders of part files, in ``folder`` matching ``glob`` (default ``<table>*.parquet``)."""
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", glob or f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{glob or f'{table}*.parquet'}")
     )
 
 
@@ -155,10 +154,10 @@ def ingest_route_deliveries(net: RailNetwork, folder: str, glob: str | None = No
         else:
             processed = store.replace_keys("stream_processed_routes", candidates, ["route_id"],
                                            candidates.select("route_id"))
-        refresh_routes(net, processed, changed_routes(processed, store.read("refreshed_route_lines")))
+        refresh_routes(net, processed, changed_routes(processed, built_features(net)))
 
     run_batches(read_stream(net.spark, folder, "survey_routes", glob), store, "deliveries", handle)
-    lines = store.read("refreshed_route_lines")
+    lines = store.read("route_lines")
     if lines is None:
         return net.spark.createDataFrame([], "route_id bigint, n_vertices int, "
                                              "geom array<struct<x:double,y:double,z:double>>")

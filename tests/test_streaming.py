@@ -93,10 +93,10 @@ def test_route_delivery_stream_equals_full_build(spark):
     full = RailNetwork(spark, source, _store(spark))
     cols = ["route_id", "n_vertices", "geom"]
     assert _rows(got, cols) == _rows(full.route_lines(), cols)
-    segs = net.store.read("refreshed_way_segments")
+    segs = net.store.read("way_segments")
     assert _rows(segs, ["way_id", "route_id", "start_order", "end_order"]) == _rows(
         full.way_segments(), ["way_id", "route_id", "start_order", "end_order"])
-    tags = net.store.read("refreshed_route_tags")
+    tags = net.store.read("route_tags")
     assert _rows(tags, ["route_id", "tag_value", "tag_portion"]) == _rows(
         full.route_tags(), ["route_id", "tag_value", "tag_portion"])
 
