@@ -40,6 +40,10 @@ CLASS_RATIO = 1.5
 #: Children of a tree node, and most n-grams in one chunk of a block.
 FANOUT = 16
 CHUNK = 3_000_000
+#: An n-gram is common if so many of the sampled documents have it; at most so many are noted.
+COMMON_SAMPLE = 10_000
+COMMON_IN = 5
+MOST_COMMON = 100_000
 
 
 def shingles(text: bytes, width: int) -> np.ndarray:
@@ -73,23 +77,54 @@ class Threshold:
             low = high
         return out
 
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        """The block keys of a set; linked sets that aren't equal have one in common."""
-        n, out = len(grams), []
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams))])
+    def keys(self, grams: np.ndarray, common: np.ndarray = np.empty(0, np.uint64)) -> np.ndarray:
+        """The block keys of a set; linked sets that aren't equal have one in common.
+
+        ``common`` n-grams, such as those of passages that many texts quote, are
+        left out of the keys: without them two sets differ no more than before.
+        If too little is left of a set, it gives the keys of all its n-grams too.
+        """
+        n, out = len(grams), [np.empty(0, np.uint64)]
+        rare = grams[~np.isin(grams, common)] if len(common) else grams
         for k, (low, parts, spare) in enumerate(self.classes):
             if low > n * self.whole // self.part:
                 break
             if parts == 1 or self.classes[k + 1][0] <= n:
                 continue  # another class, or one where only equal sets are linked
-            edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
-            ends = np.concatenate([[0], np.searchsorted(grams, edges), [n]])
-            filled = ends[1:] > ends[:-1]
-            # With more empty parts than spare ones, the equal part may be an empty one.
-            use = filled if parts - filled.sum() <= spare else np.ones(parts, bool)
-            names = mix(np.arange(parts, dtype=np.uint64) + np.uint64((k + 1) << 40))
-            out.append(mix((sums[ends[1:]] - sums[ends[:-1]]) ^ names)[use])
-        return np.concatenate(out) if out else np.empty(0, np.uint64)
+            found, filled = _part_keys(rare, parts, 2 * k)
+            enough = parts - filled.sum() <= spare
+            out.append(found[filled])
+            if not enough:
+                found, filled = _part_keys(grams, parts, 2 * k + 1)
+                # With more empty parts than spare ones, the equal part may be an empty one.
+                out.append(found[filled] if parts - filled.sum() <= spare else found)
+        return np.concatenate(out)
+
+
+def _part_keys(grams: np.ndarray, parts: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for what a set has in each part of the hash range, and which parts aren't empty."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams))])
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+    ends = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
+    names = mix(np.arange(parts, dtype=np.uint64) + np.uint64((kind + 1) << 40))
+    return mix((sums[ends[1:]] - sums[ends[:-1]]) ^ names), ends[1:] > ends[:-1]
+
+
+def common_shingles(docs: DataFrame, width: int, sample: int = COMMON_SAMPLE) -> np.ndarray:
+    """Word n-grams of several differing texts among ``sample`` documents, at most ``MOST_COMMON``.
+
+    They only make blocks smaller; any list gives the same links.
+    """
+    ids = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+
+    def step(batch):
+        return {"gram": _signed(np.concatenate([np.empty(0, np.uint64), *(shingles(t, width) for t in set(texts(batch)))]))}
+
+    found = (
+        map_batches(docs.join(F.broadcast(ids), "doc_id").select("text"), step, "gram long")
+        .groupBy("gram").count().where(F.col("count") >= COMMON_IN).orderBy(F.desc("count"), "gram").limit(MOST_COMMON)
+    )
+    return np.sort(found.toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
 
 
 class SignatureTree:
@@ -192,6 +227,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     map_batches(docs, sizes, "doc_id long, n_shingles long, node long").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
+    common = common_shingles(docs, width)
     key_schema = {"key": pa.int64(), "node": pa.int64()}
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +241,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
                 if len(done) > 1_000_000:
                     done.clear()
                 done.add(name)
-                out.append(threshold.keys(grams))
+                out.append(threshold.keys(grams, common))
                 names.append(np.full(len(out[-1]), name, np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate(c))) for c in (out, names)], list(key_schema))
 
