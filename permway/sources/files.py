@@ -216,13 +216,15 @@ def encode_shapefile(features: list[tuple[dict[str, str], list[list[tuple[float,
     shp = header + content
     names = sorted({k for a, _ in features for k in a})
     widths = {n: max([len((a.get(n) or "").encode("utf-8")) for a, _ in features] + [1]) for n in names}
+    if too_long := [n for n, width in widths.items() if width > 254]:
+        raise ValueError(f"a dBASE field holds 254 bytes at most: {', '.join(too_long)}")
     dbf_fields = b"".join(n.encode("ascii")[:10].ljust(11, b"\x00") + b"C" + b"\x00" * 4
-                          + bytes([min(widths[n], 254)]) + b"\x00" * 15 for n in names)
+                          + bytes([widths[n]]) + b"\x00" * 15 for n in names)
     header_len = 32 + len(dbf_fields) + 1
-    rec_len = 1 + sum(min(widths[n], 254) for n in names)
+    rec_len = 1 + sum(widths[n] for n in names)
     dbf = struct.pack("<4BIHH20x", 3, 126, 1, 1, len(features), header_len, rec_len) + dbf_fields + b"\x0D"
     for a, _ in features:
-        dbf += b" " + b"".join((a.get(n) or "").encode("utf-8")[:254].ljust(min(widths[n], 254), b" ") for n in names)
+        dbf += b" " + b"".join((a.get(n) or "").encode("utf-8").ljust(widths[n], b" ") for n in names)
     return shp, dbf + b"\x1A"
 
 

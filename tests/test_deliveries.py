@@ -8,6 +8,7 @@ import random
 import zipfile
 
 import numpy as np
+import pytest
 
 from permway.operators.components import connected_components
 from permway.plans.reports import way_components
@@ -59,6 +60,11 @@ def test_archives_are_loaded_or_accounted_for(spark):
     assert [r.url for r in deliveries.listed_sheets(delivered)[1].collect()] == ["http://h/gone.xml"]
 
 
+def test_a_value_too_long_for_its_field_is_an_error():
+    with pytest.raises(ValueError, match="popis"):
+        files.encode_shapefile([({"popis": "ž" * 128}, [[(1.0, 2.0, 3.0, None)]])])
+
+
 def test_components_equal_a_search_on_one_machine(spark):
     rng = random.Random(4)
     edges = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(k, k + 1) for k in range(400, 460)]
