@@ -197,30 +197,30 @@ def match_even_route_ways(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 ROUTE_WAYS_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION route_ways(r BIGINT, even BOOLEAN DEFAULT false)
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(r BIGINT)
 RETURNS TABLE (way_id BIGINT, route_id BIGINT, start_order INT, end_order INT)
-RETURN
-  SELECT way_id, route_id, start_order, end_order FROM way_segments WHERE NOT even AND route_id = r
-  UNION ALL
-  SELECT way_id, route_id, start_order, end_order FROM even_way_segments WHERE even AND route_id = r
+RETURN SELECT way_id, route_id, start_order, end_order FROM {segments} WHERE route_id = r ORDER BY start_order, way_id
 """
 
 
-def register_route_ways(net: RailNetwork) -> None:
-    """Publish the segment tables as views and the SQL table function ``route_ways(r, even)``."""
-    net.way_segments().createOrReplaceTempView("way_segments")
-    net.even_way_segments().createOrReplaceTempView("even_way_segments")
-    net.spark.sql(ROUTE_WAYS_FUNCTION)
+def register_route_ways(net: RailNetwork, even: bool = False) -> None:
+    """Publish the SQL table function ``route_ways(r)``: the way segments of one route in travel order.
+
+    With ``even``, it is ``even_route_ways(r)`` over the resampled routes instead.
+    """
+    name, segments = ("even_route_ways", "even_way_segments") if even else ("route_ways", "way_segments")
+    (net.even_way_segments() if even else net.way_segments()).createOrReplaceTempView(segments)
+    net.spark.sql(ROUTE_WAYS_FUNCTION.format(name=name, segments=segments))
 
 
 def route_ways_for_route(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The table function ``route_ways(r)`` applied to every indexed route."""
+    """The table function ``route_ways(r)`` applied to every indexed route, in travel order."""
     net = open_network(spark, source_dir)
     register_route_ways(net)
     net.route_index().createOrReplaceTempView("route_index")
     return spark.sql(
         "SELECT t.way_id, t.route_id, t.start_order, t.end_order "
-        "FROM route_index i, LATERAL route_ways(i.route_id) t")
+        "FROM route_index i, LATERAL route_ways(i.route_id) t ORDER BY t.route_id, t.start_order, t.way_id")
 
 
 def route_electrification_shares(spark: SparkSession, source_dir: str) -> DataFrame:

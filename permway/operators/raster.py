@@ -50,12 +50,20 @@ def rasterize(points: DataFrame, grids: DataFrame, res: float = RESOLUTION) -> D
     return agg.withColumn("z", F.when(F.col("z") != 0, F.col("z")))
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be exploded.
+
+    The number of partitions is given, because adaptive execution would merge
+    them by their size before the explosion.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def full_grid(grids: DataFrame) -> DataFrame:
-    """Every (sheet, row, col) of every sheet's grid."""
-    return (
-        grids.select("sheet", "width", F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("row"))
-        .select("sheet", "row", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("col"))
-    )
+    """Every (sheet, row, col) of every sheet's grid; the rows of a sheet spread over tasks."""
+    rows = grids.select("sheet", "width", F.explode(F.sequence(F.lit(0), F.col("height") - 1)).alias("row"))
+    return _spread(rows, "sheet", "row").select(
+        "sheet", "row", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("col"))
 
 
 def fill_gaps(cells: DataFrame, grids: DataFrame, max_distance: int = FILL_DISTANCE) -> DataFrame:
@@ -122,14 +130,18 @@ def tile(cells: DataFrame, grids: DataFrame, res: float = RESOLUTION, size: int
         (F.col("col") % size).alias("_c"),
         "width",
     ).withColumn("_tw", F.least(F.lit(size), F.col("width") - size * F.col("bc")))
-    grouped = px.groupBy("sheet", "br", "bc").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("_r") * F.col("_tw") + F.col("_c"), F.col("z")))).alias("_m")
-    )
-    blocks = (
-        g.select("sheet", "ulx", "uly", "width", "height", "nbc", "_off",
-                 F.explode(F.sequence(F.lit(0), F.col("nbr") - 1)).alias("br"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("nbc") - 1)).alias("bc"))
+    # Pixels are looked up within their line, and lines within their tile, so no lookup searches a whole tile.
+    # Both groupings use the one shuffle by tile.
+    lines = px.repartition("sheet", "br", "bc").groupBy("sheet", "br", "bc", "_tw", "_r").agg(
+        F.map_from_entries(F.collect_list(F.struct("_c", "z"))).alias("_px")
+    ).withColumn("_line", F.transform(F.sequence(F.lit(0), F.col("_tw") - 1), lambda c: F.try_element_at("_px", c)))
+    grouped = lines.groupBy("sheet", "br", "bc").agg(
+        F.map_from_entries(F.collect_list(F.struct("_r", "_line"))).alias("_m")
     )
+    block_rows = g.select("sheet", "ulx", "uly", "width", "height", "nbc", "_off",
+                          F.explode(F.sequence(F.lit(0), F.col("nbr") - 1)).alias("br"))
+    blocks = _spread(block_rows, "sheet", "br").select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("nbc") - 1)).alias("bc"))
     t = blocks.join(grouped, ["sheet", "br", "bc"], "left").withColumns({
         "_tw": F.least(F.lit(size), F.col("width") - size * F.col("bc")),
         "_th": F.least(F.lit(size), F.col("height") - size * F.col("br")),
@@ -145,8 +157,11 @@ def tile(cells: DataFrame, grids: DataFrame, res: float = RESOLUTION, size: int
         F.lit(-res).alias("scale_y"),
         F.col("_tw").cast("int").alias("width"),
         F.col("_th").cast("int").alias("height"),
-        F.transform(F.sequence(F.lit(0), F.col("_tw") * F.col("_th") - 1),
-                    lambda i: F.try_element_at(F.col("_m"), i)).alias("values"),
+        F.flatten(F.transform(
+            F.sequence(F.lit(0), F.col("_th") - 1),
+            lambda r: F.coalesce(F.try_element_at("_m", r),
+                                 F.array_repeat(F.lit(None).cast("double"), F.col("_tw").cast("int"))),
+        )).alias("values"),
     )
 
 

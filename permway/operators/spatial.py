@@ -7,8 +7,8 @@ filter, so it shuffles by cell and scales with the data:
 * :func:`radius_join`: all pairs within a distance, one side copied to its
   3 x 3 neighbourhood of cells.
 * :func:`nearest_segment`: exact 1-nearest neighbour with no distance limit.
-  It searches a 3 x 3 neighbourhood and widens the cells for the points that
-  it could not settle, until one neighbourhood spans all the data.
+  It searches a 3 x 3 neighbourhood. Points without a segment that close go
+  down a hierarchy of occupied cells and meet only the segments within reach.
 * :func:`covering_tiles`: raster tiles whose closed footprint holds a point.
 * :func:`points_in_polygon`: even-odd ray casting against polygon edges
   bucketed into horizontal bands.
@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permway.functions.geometry import planar_distance, point_segment_distance
@@ -102,6 +102,46 @@ def _segment_cells(size: float) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece_cells)))
 
 
+def _cells_in_reach(
+    points: DataFrame, occupied: DataFrame, point_keys: list[str], match_keys: list[str],
+    cell: float, growth: int, span: float, materialize: Callable[[str, DataFrame], DataFrame],
+) -> DataFrame:
+    """Each point with the occupied cells that may hold its nearest segment.
+
+    Starts from cells as large as the whole extent and goes down to their
+    occupied parts, ``growth`` times smaller, until the cells have side
+    ``cell``. At each step an occupied cell's far corner bounds the distance of
+    the nearest segment, and cells beyond the smallest bound are left out.
+    """
+    levels, size = [occupied], cell
+    while size < span:
+        size *= growth
+        up = levels[-1].select(*match_keys, *(F.floor(F.col(c) / growth).cast("long").alias(c) for c in ("_cx", "_cy")))
+        levels.append(materialize("nearest_cells", up.distinct()))
+    # The topmost cells, at most three by three for equal match keys, have one common parent.
+    found = points.withColumns({"_ux": F.lit(0).cast("long"), "_uy": F.lit(0).cast("long")})
+    for k, cells in reversed([*enumerate(levels)]):
+        top = k == len(levels) - 1
+        parent = {u: F.lit(0).cast("long") if top else F.floor(F.col(c) / growth).cast("long")
+                  for u, c in (("_ux", "_cx"), ("_uy", "_cy"))}
+        low_x, low_y = F.col("_cx") * size, F.col("_cy") * size
+        dx0, dx1 = low_x - F.col("_px"), F.col("_px") - low_x - size
+        dy0, dy1 = low_y - F.col("_py"), F.col("_py") - low_y - size
+        near = F.hypot(F.greatest(dx0, dx1, F.lit(0.0)), F.greatest(dy0, dy1, F.lit(0.0)))
+        far = F.hypot(F.greatest(F.abs(dx0), F.abs(dx1)), F.greatest(F.abs(dy0), F.abs(dy1)))
+        # A segment is listed in all cells around a piece of it, so it may pass up to three small cells away.
+        bound = F.min(far + 3 * cell).over(Window.partitionBy(*point_keys))
+        found = (
+            found.join(cells.withColumns(parent), [*match_keys, "_ux", "_uy"]).drop("_ux", "_uy")
+            .withColumns({"_near": near, "_bound": bound})
+            .filter(F.col("_near") <= F.col("_bound")).drop("_near", "_bound")
+        )
+        if k:
+            found = found.withColumnsRenamed({"_cx": "_ux", "_cy": "_uy"})
+            size /= growth
+    return found
+
+
 def nearest_segment(
     points: DataFrame,
     segments: DataFrame,
@@ -124,10 +164,10 @@ def nearest_segment(
 
     A 3 x 3 neighbourhood of cells of side ``c`` holds every segment closer
     than ``c`` to the point, so a best distance ``< c`` is provably the
-    nearest. Other points go to the next level with cells ``growth`` times
-    larger. The last level's cells span the whole extent of the data, so it
-    settles every remaining point. Each level is materialised with
-    ``materialize(name, df)`` (a written table), which cuts the lineage.
+    nearest. The other points look for the occupied cells that may hold their
+    nearest segment (:func:`_cells_in_reach`) and meet only the segments in
+    those. Steps are materialised with ``materialize(name, df)`` (a written
+    table), which cuts the lineage.
     """
     px, py = point_xy
     ax, ay, bx, by = segment_ab
@@ -154,46 +194,34 @@ def nearest_segment(
         span = max(ext[1] - ext[0], ext[3] - ext[2])
 
     best_fields = ["_dist", *rank, *[c for c in payload if c not in rank]]
-    pending = pts
-    results: list[DataFrame] = []
-    size = cell
-    level = 0
-    while True:
-        final = size >= span or not math.isfinite(span)
-        scell = (
-            segs.withColumn("_cell", F.explode(_segment_cells(size)))
-            .select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy"))
-            .drop("_cell")
-        )
-        pcell = (
-            pending.withColumn("_off", F.explode(_neighbour_offsets()))
-            .withColumns({
-                "_cx": F.floor(F.col("_px") / size).cast("long") + F.col("_off.dx"),
-                "_cy": F.floor(F.col("_py") / size).cast("long") + F.col("_off.dy"),
-            })
-            .drop("_off")
-        )
-        cand = pcell.join(scell, [*mk, "_cx", "_cy"]).withColumn(
+    segment_cells = (
+        segs.withColumn("_cell", F.explode(_segment_cells(cell)))
+        .select("*", F.col("_cell.cx").alias("_cx"), F.col("_cell.cy").alias("_cy"))
+        .drop("_cell")
+    )
+
+    def best_in_cells(point_cells: DataFrame) -> DataFrame:
+        found = point_cells.join(segment_cells, [*mk, "_cx", "_cy"]).withColumn(
             "_dist", point_segment_distance(F.col("_px"), F.col("_py"), F.col("_ax"), F.col("_ay"),
                                             F.col("_bx"), F.col("_by")))
-        best = cand.groupBy(*point_keys).agg(F.min(F.struct(*best_fields)).alias("_best"))
-        best = materialize(f"nearest_level{level}", best)
-        settled = best if final else best.filter(F.col("_best._dist") < size)
-        results.append(settled)
-        if final:
-            break
-        pending = materialize(
-            f"nearest_pending{level}",
-            pending.join(settled.select(*point_keys), list(point_keys), "left_anti"),
-        )
-        if pending.isEmpty():
-            break
-        size *= growth
-        level += 1
+        return found.groupBy(*point_keys).agg(F.min(F.struct(*best_fields)).alias("_best"))
 
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    around = (
+        pts.withColumn("_off", F.explode(_neighbour_offsets()))
+        .withColumns({
+            "_cx": F.floor(F.col("_px") / cell).cast("long") + F.col("_off.dx"),
+            "_cy": F.floor(F.col("_py") / cell).cast("long") + F.col("_off.dy"),
+        })
+        .drop("_off")
+    )
+    out = materialize("nearest_close", best_in_cells(around))
+    if cell < span and math.isfinite(span):
+        out = out.filter(F.col("_best._dist") < cell)
+        pending = materialize("nearest_pending", pts.join(out.select(*point_keys), list(point_keys), "left_anti"))
+        if not pending.isEmpty():
+            occupied = materialize("nearest_occupied", segment_cells.select(*mk, "_cx", "_cy").distinct())
+            reach = _cells_in_reach(pending, occupied, list(point_keys), mk, cell, growth, span, materialize)
+            out = out.unionByName(materialize("nearest_far", best_in_cells(reach)))
     return out.select(*point_keys, *[F.col(f"_best.{c}").alias("dist" if c == "_dist" else c)
                                      for c in best_fields])
 

@@ -48,26 +48,26 @@ def smooth(rows: DataFrame, order: list[Column], value: str, preceding: int) ->
 
 
 def drape(samples: DataFrame, points: DataFrame, preceding: int = DMR_PRECEDING,
-          xy: tuple[str, str] = ("x", "y")) -> tuple[DataFrame, DataFrame]:
-    """Replace heights by the trailing mean of sampled terrain.
+          xy: tuple[str, str] = ("x", "y")) -> DataFrame:
+    """Points ``(route_id, idx, x, y, z)`` with heights replaced by the trailing mean of sampled terrain.
 
     ``samples`` holds covered points only, so the frame spans uncovered ones.
-    Returns ``(points, lines)``: draped point rows ``(route_id, idx, x, y, z)``
-    with non-NULL heights, and one line per route that kept any point (an
-    empty line when every mean is NULL).
+    ``z`` is NULL where the frame has no height.
     """
     sm = smooth(samples.select("route_id", "idx", "value"), [F.col("idx")], "value", preceding)
     j = sm.join(points.select("route_id", "idx", F.col(xy[0]).alias("x"), F.col(xy[1]).alias("y")),
                 ["route_id", "idx"])
-    rows = j.select("route_id", "idx", "x", "y", F.col("rolling").alias("z"))
-    kept = rows.filter(F.col("z").isNotNull())
-    lines = rows.groupBy("route_id").agg(
+    return j.select("route_id", "idx", "x", "y", F.col("rolling").alias("z"))
+
+
+def draped_lines(points: DataFrame) -> DataFrame:
+    """One line per route from its draped points with a height; an empty line if none has one."""
+    lines = points.groupBy("route_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("z").isNotNull(), F.struct(
             F.col("idx").alias("_o"), "x", "y", "z")))).alias("_p"))
-    lines = lines.select("route_id", F.size("_p").cast("int").alias("n_vertices"),
-                         F.transform("_p", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"),
-                                                              p["z"].alias("z"))).alias("geom"))
-    return kept, lines
+    return lines.select("route_id", F.size("_p").cast("int").alias("n_vertices"),
+                        F.transform("_p", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"),
+                                                             p["z"].alias("z"))).alias("geom"))
 
 
 def corrected_height(z: Column, value: Column,

@@ -253,12 +253,16 @@ class RailNetwork:
         return self.route_vertices_5514().select("route_id", (F.col("idx") + 1).alias("idx"), "x", "y", "z")
 
     @_cached
+    def smoothed_points(self) -> DataFrame:
+        """Covered route vertices with their smoothed terrain height, which may be NULL."""
+        return elevation.drape(self.dmr_samples(), self._vertices_1based())
+
     def draped_points(self) -> DataFrame:
-        return elevation.drape(self.dmr_samples(), self._vertices_1based())[0]
+        return self.smoothed_points().filter(F.col("z").isNotNull())
 
     @_cached
     def draped_lines(self) -> DataFrame:
-        return elevation.drape(self.dmr_samples(), self._vertices_1based())[1]
+        return elevation.draped_lines(self.smoothed_points())
 
     def _even_1based(self) -> DataFrame:
         return self.even_points().select("route_id", (F.col("idx") + 1).alias("idx"), "lon", "lat", "z")
@@ -272,7 +276,7 @@ class RailNetwork:
         pts = self.even_points_5514()
         tiles = self.terrain_tiles()
         samples = elevation.dmr_samples(pts.select("route_id", "idx", "x", "y"), tiles, tile_grid_size(tiles))
-        return elevation.drape(samples, pts, xy=("lon", "lat"))[1]
+        return elevation.draped_lines(elevation.drape(samples, pts, xy=("lon", "lat")))
 
     @_cached
     def dtm_repair_rows(self) -> DataFrame:

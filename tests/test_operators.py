@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from permway.functions import crs, tags
-from permway.operators import merge, sequence
-from permway.operators.spatial import nearest_segment, points_in_polygon, radius_join
+from permway.operators import merge, raster, sequence
+from permway.operators.spatial import _cells_in_reach, nearest_segment, points_in_polygon, radius_join
 from permway.plans import elevation, matching
 from permway.sources import osm
 
@@ -176,6 +176,38 @@ def test_nearest_segment_equals_brute_force_including_far_points(spark):
         assert sid == best[0] or abs(dist(p, segs[sid]) - dist(p, best)) < 1e-12
 
 
+def test_far_point_meets_only_segments_within_reach(spark):
+    # Ten thousand pieces of line along the x axis, and a point one degree above its start.
+    segs = spark.range(10_000).select(
+        F.col("id").alias("sid"), (F.col("id") * 0.001).alias("ax"), F.lit(0.0).alias("ay"),
+        ((F.col("id") + 1) * 0.001).alias("bx"), F.lit(0.0).alias("by"))
+    far = spark.createDataFrame([(1, 0.0, 1.0)], "pid long, px double, py double")
+    steps = {}
+
+    def keep(name, df):
+        steps[name] = df.checkpoint()
+        return steps[name]
+
+    got = nearest_segment(far, segs, ["pid"], ("px", "py"), ("ax", "ay", "bx", "by"), ["sid"], materialize=keep).collect()
+    assert [(r.sid, r.dist) for r in got] == [(0, 1.0)]
+    reach = _cells_in_reach(far.withColumnsRenamed({"px": "_px", "py": "_py"}), steps["nearest_occupied"],
+                            ["pid"], [], 0.001, 8, 10.0, keep).count()
+    assert reach < 500
+
+
+def test_terrain_grid_spreads_over_tasks_and_tiles_keep_gaps(spark):
+    grids = spark.createDataFrame([("a", 0.0, 0.0, 5, 70)], "sheet string, ulx double, uly double, width int, height int")
+    grid = raster.full_grid(grids)
+    assert grid.count() == 350
+    assert grid.select(F.spark_partition_id()).distinct().count() > 1
+    cells = spark.createDataFrame([("a", 1, 2, 7.0), ("a", 33, 4, 8.0)], "sheet string, row int, col int, z double")
+    tiles = {r.rid: r for r in raster.tile(cells, grids, 5.0, 4).collect()}
+    assert len(tiles) == 36
+    assert tiles[1]["values"] == [7.0 if k == 6 else None for k in range(16)]
+    assert tiles[18]["values"] == [None, 8.0, None, None]  # rows 32 to 35, last column
+    assert tiles[36]["values"] == [None, None]  # two rows are left at the end
+
+
 def test_point_in_polygon_edges_count_inside(spark):
     square = [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]
     edges = spark.createDataFrame([(square[i] + square[i + 1]) for i in range(4)],

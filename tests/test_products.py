@@ -12,6 +12,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from permway import jobs
 from permway.plans.network import RailNetwork
 from permway.session import new_work_root
 from permway.store import TableStore
@@ -204,3 +205,14 @@ def test_chainage_and_drape_match_brute_force(net):
     lens = {r.route_id: r.length_m for r in net.route_lengths().collect()}
     for r in ch:
         assert abs(r.c - lens[r.route_id]) <= 1e-9 * max(1.0, lens[r.route_id])
+
+
+def test_route_ways_function_lists_a_route_in_travel_order(net):
+    jobs.register_route_ways(net)
+    stored = defaultdict(list)
+    for r in net.way_segments().collect():
+        stored[r.route_id].append((r.start_order, r.way_id, r.end_order))
+    for route_id, want in stored.items():
+        got = net.spark.sql(f"SELECT * FROM route_ways({route_id})").collect()
+        assert [(r.start_order, r.way_id, r.end_order) for r in got] == sorted(want)
+    assert not net.store.exists("even_way_segments")
