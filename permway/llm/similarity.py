@@ -80,12 +80,14 @@ class Threshold:
     def keys(self, grams: np.ndarray, common: np.ndarray = np.empty(0, np.uint64)) -> np.ndarray:
         """The block keys of a set; linked sets that aren't equal have one in common.
 
-        ``common`` n-grams, such as those of passages that many texts quote, are
+        ``common`` n-grams (sorted), such as those of passages that many texts quote, are
         left out of the keys: without them two sets differ no more than before.
         If too little is left of a set, it gives the keys of all its n-grams too.
         """
         n, out = len(grams), [np.empty(0, np.uint64)]
-        rare = grams[~np.isin(grams, common)] if len(common) else grams
+        rare = grams
+        if len(common):  # sorted, so a search per n-gram beats np.isin, which would sort the whole list for each text
+            rare = grams[common[np.minimum(np.searchsorted(common, grams), len(common) - 1)] != grams]
         for k, (low, parts, spare) in enumerate(self.classes):
             if low > n * self.whole // self.part:
                 break

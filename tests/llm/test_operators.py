@@ -207,3 +207,16 @@ def test_toxicity_on_held_out_documents(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in rows if r.doc_id < 600)
     nothing = toxicity.train_toxicity(docs, labels.limit(0))
     assert {r.score for r in toxicity.score_toxicity(docs, nothing).collect()} == {0.0}
+
+
+def test_common_sequences_are_left_out_of_block_keys():
+    threshold = similarity.Threshold(8, 10)
+    rng = np.random.default_rng(5)
+    common = np.sort(rng.integers(0, 2**64, 500, np.uint64))
+    own = np.sort(rng.integers(0, 2**64, 400, np.uint64))
+    quoting = np.union1d(own, common[:40])
+    # What is left of both is the same, so in their common size class all keys are.
+    assert set(threshold.keys(own, common)) & set(threshold.keys(quoting, common))
+    other = np.union1d(rng.integers(0, 2**64, 400, np.uint64), common[:40])
+    assert not set(threshold.keys(other, common)) & set(threshold.keys(quoting, common))
+    assert set(threshold.keys(own, common[:0])) == set(threshold.keys(own))
