@@ -54,6 +54,7 @@ class Transducer:
         self.longest = max(map(len, vocabulary), default=1)
         self.lookahead = self.longest - 1
         self._adjacent: dict[tuple[int, int], bool] = {}
+        self._edges: tuple[dict, dict] = {}, {}
         self._chunks = _Chunks(self)
         self._cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self._pieces = regex.compile(PIECES)
@@ -75,11 +76,14 @@ class Transducer:
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The parts that stand at one end of a token while it is merged, and the rank at which each is used up."""
-        out, used = [(token, float("inf"))], None
-        while token in self.parts:
-            used = self.parts[token][2]
-            token = self.parts[token][side]
-            out.append((token, used))
+        if (known := self._edges[side].get(token)) is not None:
+            return known
+        out, part = [(token, float("inf"))], token
+        while part in self.parts:
+            used = self.parts[part][2]
+            part = self.parts[part][side]
+            out.append((part, used))
+        self._edges[side][token] = out
         return out
 
     def may_follow(self, left: int, right: int) -> bool:
@@ -100,22 +104,31 @@ class Transducer:
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Token ids of a text that holds whole pieces."""
-        return b"".join(self.encode_piece(p.encode()) for p in self._pieces.findall(chunk))
+        pieces = self._pieces.findall(chunk)
+        if len(pieces) == 1:
+            return self.encode_piece(chunk.encode())
+        return b"".join(map(self._chunks.__getitem__, pieces))  # a piece is a chunk of its own
 
     def encode_piece(self, piece: bytes) -> bytes:
         """Token ids of one piece, as little-endian unsigned 32-bit integers."""
         out = array("I")
-        ids, adjacent, longest = self.ids, self._adjacent, self.longest
-        ends, base, at = [out[-1] if out else -1], 0, 0  # ends[k]: the token that ends k bytes after base
+        if (whole := self.ids.get(piece)) is not None:
+            out.append(whole)
+            return out.tobytes()
+        ids, adjacent, longest, starts = self.ids, self._adjacent, self.longest, self.starts
+        ends, base, at = [-1], 0, 0  # ends[k]: the token that ends k bytes after base
+        first = 0  # no token that begins before it can end later
         while at < len(piece):
             at += 1
-            for start in range(max(base, at - longest), at):
+            for start in range(first, at):
                 token = ids.get(piece[start:at])
                 if token is not None:
                     before = ends[start - base]
                     if before < 0 or (known := adjacent.get((before, token))) or known is None and self.may_follow(before, token):
                         break
             ends.append(token)
+            while piece[first:at] not in starts:
+                first += 1
             if at - base >= 4 * longest:
                 settled = self._settled(piece[base:at], ends)
                 out.extend(self._trace(ends, settled))
