@@ -21,6 +21,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[tuple[str, int]] = []
 
     # -- file system helpers -------------------------------------------------
     def _fs_path(self, path: str):
@@ -64,10 +65,26 @@ class TableStore:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next snapshot and return it read back."""
         versions = self._versions(name)
-        path = self._path(name, (versions[-1] + 1) if versions else 1)
+        version = (versions[-1] + 1) if versions else 1
+        path = self._path(name, version)
         df.write.mode("errorifexists").parquet(path)
+        self._written.append((name, version))
         return self.spark.read.parquet(path)
 
+    def n_written(self) -> int:
+        """How many snapshots this store has written so far."""
+        return len(self._written)
+
+    def drop_replaced(self, since: int) -> None:
+        """Delete snapshots that this store wrote after its first ``since`` ones and has replaced twice.
+
+        The one before the current stays, for readers that have just opened it.
+        """
+        for name, version in set(self._written[since:]):
+            if version in self._versions(name)[:-2]:
+                fs, path = self._fs_path(self._path(name, version))
+                fs.delete(path, True)
+
     def append_new(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert-if-absent: add the rows of ``df`` whose key is not yet stored.
 

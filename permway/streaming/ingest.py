@@ -38,13 +38,19 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
 
 def run_batches(stream: DataFrame, store: TableStore, name: str,
                 handle: Callable[[DataFrame, int], None]) -> None:
-    """Run ``handle`` on every micro-batch until the available files are consumed."""
+    """Run ``handle`` on every micro-batch until the available files are consumed.
+
+    Of the snapshots that the batches write, the last two of each table stay.
+    """
+    earlier = store.n_written()
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         mark = f"{name}/batch-{batch_id:08d}"
         if store.has_mark(mark):
             return
         handle(batch, batch_id)
         store.mark(mark)
+        store.drop_replaced(earlier)
 
     query = (
         stream.writeStream.foreachBatch(apply)

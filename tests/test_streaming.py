@@ -50,6 +50,7 @@ def test_way_stream_equals_batch_load(spark, reverse):
     folder = _split("rail_ways", source, 4, reverse)
     store = _store(spark)
     got = ingest.ingest_ways(spark, folder, store)
+    assert store._versions("stream_ways") == [3, 4]
     net = RailNetwork(spark, source, _store(spark))
     assert _rows(got, osm.WAY_COLUMNS) == _rows(net.ways(), osm.WAY_COLUMNS)
     again = ingest.ingest_ways(spark, folder, store)
@@ -111,6 +112,33 @@ def test_refresh_twice_changes_nothing(spark):
     assert net.store.read(refresh.SEGMENTS).filter(F.col("route_id").isNull()).count() == 0
 
 
+def test_refresh_resumes_after_a_stop_at_any_write(spark, monkeypatch):
+    from permway.plans import refresh
+    source, store = data_dir("odd"), _store(spark)
+    replace = TableStore.replace_keys
+    for last in (refresh.LINES, refresh.SEGMENTS, refresh.TAGS):
+        def stop_after(self, name, *args, last=last):
+            out = replace(self, name, *args)
+            if name == last:
+                raise InterruptedError(name)
+            return out
+
+        monkeypatch.setattr(TableStore, "replace_keys", stop_after)
+        with pytest.raises(InterruptedError):
+            refresh.refresh_changed(RailNetwork(spark, source, store))
+    monkeypatch.undo()
+    net = RailNetwork(spark, source, store)
+    refresh.refresh_changed(net)
+    full = RailNetwork(spark, source, _store(spark))
+    for table, want, cols in (
+        (refresh.LINES, full.route_lines(), ["route_id", "n_vertices", "geom"]),
+        (refresh.SEGMENTS, full.way_segments(), ["way_id", "route_id", "start_order", "end_order"]),
+        (refresh.TAGS, full.route_tags(), ["route_id", "tag_value", "tag_portion"]),
+    ):
+        assert _rows(store.read(table), cols) == _rows(want, cols)
+    assert refresh.changed_routes(net.processed_routes(), refresh.built_features(net)).count() == 0
+
+
 def test_refresh_after_new_deliveries_equals_full_rebuild(spark):
     import os
 
