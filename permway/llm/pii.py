@@ -45,6 +45,7 @@ TRAINING = (
 
 _CANDIDATE = re.compile(r"\S*[0-9@]\S*")
 _EDGES = ".,;:!?\"'<>[]{}|*#$%&"
+_JOINTS = _EDGES + "/=-"
 _HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -183,18 +184,37 @@ def default_field() -> ShapeField:
     return ShapeField()
 
 
+def _parts(text: str, start: int, end: int, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What the rule spans ``taken`` leave of a word: parts with a digit or ``@``, without the signs that joined them."""
+    for low, _, high in [*taken, (end, 0, end)]:
+        part = text[start:low].rstrip(_JOINTS)
+        if _CANDIDATE.search(part):
+            yield start + len(part) - len(part.lstrip(_JOINTS)), start + len(part)
+        start = max(start, high)
+
+
 def find_spans(documents: list[str], field: ShapeField) -> list[tuple[list, list]]:
-    """For each text its rule spans, and all spans with those the field adds."""
+    """For each text its rule spans, and all spans with those the field adds.
+
+    The field reads what the rules leave. A rule span ends a run of words, so
+    that a plain number beside a phone number isn't taken for a part of one.
+    """
     base, runs, places = [], [], []
     for k, text in enumerate(documents):
-        base.append(rule_spans(text))
-        run, where, last = [], [], -2
+        base.append(rules := rule_spans(text))
+        run, where, last, at = [], [], -2, 0
         for m in _CANDIDATE.finditer(text):
-            if m.start() != last + 1 and run:
-                runs.append(run), places.append((k, where))
-                run, where = [], []
-            run.append(m[0]), where.append(m.start())
-            last = m.end()
+            while at < len(rules) and rules[at][2] <= m.start():
+                at += 1
+            stop = at
+            while stop < len(rules) and rules[stop][0] < m.end():
+                stop += 1
+            for start, end in _parts(text, *m.span(), rules[at:stop]) if stop > at else [m.span()]:
+                if start != last + 1 and run:
+                    runs.append(run), places.append((k, where))
+                    run, where = [], []
+                run.append(text[start:end]), where.append(start)
+                last = end
         if run:
             runs.append(run), places.append((k, where))
     spans = [list(s) for s in base]
@@ -206,8 +226,7 @@ def find_spans(documents: list[str], field: ShapeField) -> list[tuple[list, list
             if labels[first]:
                 start = where[first] + len(run[first]) - len(run[first].lstrip(_EDGES))
                 end = where[j - 1] + len(run[j - 1].rstrip(_EDGES))
-                if not any(start < e and s < end for s, _, e in base[k]):
-                    spans[k].append((start, int(labels[first]) - 1, end))
+                spans[k].append((start, int(labels[first]) - 1, end))
             first = j
     return [(b, sorted(s)) for b, s in zip(base, spans)]
 
@@ -221,8 +240,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in each text, one row per input row.
 
     ``rule_spans`` and ``spans`` list ``kind:start:end`` in code points, the end
-    exclusive, by start. A span of the field that touches one of the rules is
-    left out. A null or empty text has none.
+    exclusive, by start. The field's spans cover only what the rules leave. A
+    null or empty text has none.
     """
 
     def step(batch):

@@ -171,6 +171,17 @@ def test_the_shape_field_adds_spans_and_leaves_plain_numbers(spark):
     assert clean[0].text == "card <card> in 2024" and clean[3].text is None
 
 
+def test_the_shape_field_reads_what_the_rules_leave(spark):
+    texts = [
+        "(555) 555-0199, +1 (555) 555-0100", "+1 (555) 555-0100, x_9@host, 12 times", "ann@example.com/555-555-0199",
+        "http://10.0.0.1:8080/ 2024",
+    ]
+    rows = {r.doc_id: r.spans for r in pii.find_personal_data(table(spark, texts)).collect()}
+    assert rows == {0: "phone:0:14,phone:16:33", 1: "phone:0:17,email:19:27", 2: "email:0:15,phone:16:28", 3: "ip:7:15"}
+    clean = {r.doc_id: r.text for r in pii.redact_personal_data(table(spark, texts)).collect()}
+    assert clean[0] == "<phone>, <phone>" and clean[2] == "<email>/<phone>"
+
+
 def test_fingerprints_follow_edits():
     rng = random.Random(8)
     texts = ["".join(rng.choice("abcdefgh ") for _ in range(n)) for n in (300, 3000, 30000)]
