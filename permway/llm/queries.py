@@ -68,7 +68,7 @@ def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets in every document, told from examples that many sources copy."""
+    """Secrets in every document, told from widely copied examples."""
     return secrets.find_secrets(read_table(spark, source_dir, "documents")).select(
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2(F.col("rule_spans").cast("binary"), 256).alias("base_sha256"),
         "spans", "n_copied",

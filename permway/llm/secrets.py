@@ -1,10 +1,11 @@
 """Secret scan with corpus-wide ownership of each value.
 
-Patterns find candidate secrets. A value that many sources contain is a copied
-example; one that a single source owns looks live. So the operator counts, over
-the whole corpus, how many sources and documents hold each candidate value, and
-adds a ``live`` span for candidates of few sources that the plain patterns
-missed. Everything is expressed in DataFrame functions.
+Patterns find candidate secrets. A value that is widely spread is an example
+that people copy; any other looks live. So the operator counts, over the whole
+corpus, how many sources and different texts hold each candidate value, and adds
+a ``live`` or an ``example`` span for candidates that the plain patterns missed.
+Copies of one text count once, so a document that is mirrored doesn't turn its
+keys into examples. Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ RULES = {
     "live": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])([A-Za-z0-9+/_-]{20,}+)", 1, 20),
 }
 KINDS = tuple(RULES)
-#: A candidate in more sources than this is a copied example.
-MOST_OWNERS = 1
+EXAMPLE = "example"
+#: A candidate that more owners or more different texts hold than this is an example. A real key may
+#: stand in several files of its owner and be quoted by a few others.
+MOST_OWNERS = 3
+MOST_TEXTS = 20
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -68,18 +72,20 @@ def _matches(text: Column, kind: str) -> Column:
 
 
 def _written(spans: Column) -> Column:
-    names = F.array(*map(F.lit, KINDS))
+    names = F.array(*map(F.lit, (*KINDS, EXAMPLE)))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST_OWNERS, most_texts: int = MOST_TEXTS) -> DataFrame:
     """Spans of secrets in each text, one row per input row.
 
     ``rule_spans`` lists the plain patterns' spans and ``spans`` also the
-    ``live`` ones: ``kind:start:end`` in code points, the end exclusive, by
-    start and then kind. ``n_copied`` counts the plain spans whose value more
-    than ``most_owners`` owners hold. A null owner counts as one owner of its
-    own. A null or empty text has no spans.
+    ``live`` and ``example`` ones: ``kind:start:end`` in code points, the end
+    exclusive, by start and then kind. A value is an example if more than
+    ``most_owners`` owners or more than ``most_texts`` different texts hold it;
+    a text that several owners hold counts for one of them. ``n_copied`` counts
+    the plain spans of such values. A null owner counts as one owner of its own.
+    A null or empty text has no spans.
 
     The candidates are written to the shared work folder, so that texts are
     scanned once.
@@ -90,15 +96,21 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
     docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+        F.xxhash64(text).alias("text"),
         F.array_sort(F.concat(*(_matches(text, kind) for kind in KINDS))).alias("found"),
     ).write.parquet(folder)
     # Equal rows share a key and get the same result each.
     scanned = spark.read.parquet(folder).withColumn("key", F.xxhash64("doc_id", "owner", "found"))
-    candidates = scanned.select("key", "owner", F.explode("found.value").alias("value")).distinct()
-    # A value's owners are counted in two steps, so that a value all documents share stays small.
-    owners = candidates.groupBy("value", "owner").count().groupBy("value").agg(F.count("*").alias("owners"))
+    candidates = scanned.select("key", "owner", "text", F.explode("found.value").alias("value")).distinct()
+    # A value's texts and owners are counted in steps, so that a value all documents share stays small.
+    spread = (
+        candidates.groupBy("value", "text").agg(F.min("owner").alias("owner"))
+        .groupBy("value", "owner").agg(F.count("*").alias("texts"))
+        .groupBy("value").agg(F.count("*").alias("owners"), F.sum("texts").alias("texts"))
+    )
+    examples = spread.where((F.col("owners") > most_owners) | (F.col("texts") > most_texts)).select("value")
     copied = (
-        candidates.join(owners.where(F.col("owners") > most_owners), "value")
+        candidates.select("key", "value").join(examples, "value")
         .groupBy("key").agg(F.collect_set("value").alias("copied"))
     )
     rows = (
@@ -106,17 +118,18 @@ def find_secrets(docs: DataFrame, owner: str = "source", most_owners: int = MOST
         .withColumn("copied", F.coalesce("copied", F.array().cast("array<string>")))
         .withColumn("plain", F.filter("found", lambda s: s["kind"] != KINDS.index("live")))
     )
-    live = F.filter(
+    found = F.filter(
         "found",
         lambda s: (s["kind"] != KINDS.index("live"))
-        | ~F.array_contains("copied", s["value"])
-        & ~F.exists("plain", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"])),
+        | ~F.exists("plain", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"])),
     )
+    is_example = lambda s: (s["kind"] == KINDS.index("live")) & F.array_contains("copied", s["value"])
+    named = F.transform(found, lambda s: F.when(is_example(s), s.withField("kind", F.lit(len(KINDS)))).otherwise(s))
     count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
     return rows.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in KINDS if kind != "live"),
         F.size(F.filter("plain", lambda s: F.array_contains("copied", s["value"]))).cast("long").alias("n_copied"),
         _written(F.col("plain")).alias("rule_spans"),
-        _written(live).alias("spans"),
+        _written(named).alias("spans"),
     )

@@ -193,11 +193,20 @@ def test_fingerprints_follow_edits():
     assert fingerprint.likeness([fingerprint.fingerprint(b"")], prints[:1])[0] == 0
 
 
-def test_secrets_owned_by_one_source_are_told_from_copies(spark):
+def test_secrets_are_told_from_widely_spread_examples(spark):
     key, copied = "Zx9" + "a1B2" * 6, "Qq7" + "c3D4" * 6
     texts = [f"é {key} x", f"see {copied}", f"{copied} again", 'token = "0123456789abcdef0"', "AKIA" + "A1" * 8, None, ""]
-    rows = {r.doc_id: r for r in secrets.find_secrets(table(spark, texts, list("abcdefg"))).collect()}
-    assert [rows[k].spans for k in range(7)] == ["live:2:29", "", "", "assign:0:26,hex:9:26", "access:0:20", "", ""]
+    rows = {r.doc_id: r for r in secrets.find_secrets(table(spark, texts, list("abcdefg")), most_owners=1).collect()}
+    assert [rows[k].spans for k in range(7)] == ["live:2:29", "example:4:31", "example:0:27", "assign:0:26,hex:9:26", "access:0:20", "", ""]
+
+
+def test_copies_of_a_text_count_once_and_texts_of_one_source_each(spark):
+    # Made-up keys: one in a text that five sources hold, one in 30 texts of a single source.
+    key, common = "Zx9" + "a1B2" * 6, "Qq7" + "c3D4" * 6
+    texts = [f"my {key}"] * 5 + [f"{common} {k}" for k in range(30)]
+    rows = {r.doc_id: r.spans for r in secrets.find_secrets(table(spark, texts, [*"abcde", *"f" * 30])).collect()}
+    assert {rows[k] for k in range(5)} == {"live:3:30"}
+    assert {rows[k] for k in range(5, 35)} == {"example:0:27"}
 
 
 def test_licence_notices_are_named_and_other_lines_left(spark):
