@@ -1,24 +1,26 @@
 """Licence scan: a trained paragraph classifier confirmed by templates.
 
-A multinomial logistic regression over hashed word n-grams names the licence
-family of a paragraph. It is trained on short licence notices and on ordinary
-paragraphs, which form the class ``unknown``. A paragraph counts as a licence
-notice if the family's calibrated chance is high enough and enough of the words
-of one of the family's templates stand in it. Everything runs as DataFrame and
-Spark ML transformations.
+Consecutive lines with words form a paragraph, so a notice may be wrapped over
+lines and stand in comment marks. Stretches of a paragraph that hold most words
+of a template are looked up first. A multinomial logistic regression over hashed
+word n-grams, trained on short licence notices and on ordinary paragraphs (the
+class ``unknown``), then has to name the same licence family. Everything runs as
+DataFrame and Spark ML transformations.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.pipeline import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Notices by licence family, as they stand in files. Every one has a word of ``CUES``.
+#: Notices by licence family, as they stand in files.
 TEMPLATES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
@@ -27,6 +29,7 @@ TEMPLATES = {
     ),
     "MIT": (
         "Released under the MIT License.",
+        "MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "SPDX-License-Identifier: MIT",
     ),
@@ -60,12 +63,35 @@ OTHERS = (
     "The committee will meet again on Monday, subject to approval.", "Copyright by the author.", "This work was shown in public.",
     "The license plate could not be read.", "You may not use this door.", "Version 2.0 of the timetable is out.",
 )
-#: Each template holds one of these, and a confirmed paragraph holds most words of a template
-#: and one of these, so that a paragraph without any can be left out before it is scored.
-CUES = "licen[sc]e|permission|redistribut"
+#: Words that name a family. Those that a template has must all stand in a notice.
+NAMES = {
+    "Apache-2.0": {"apache"}, "MIT": {"mit", "license"}, "GPL": {"gnu", "gpl"}, "LGPL": {"lesser", "lgpl"}, "BSD": {"bsd"},
+    "MPL": {"mozilla", "mpl"}, "CC-BY": {"cc", "attribution"}, "CC-BY-SA": {"cc", "sa", "sharealike"},
+    "CC-BY-NC": {"cc", "nc", "noncommercial"},
+}
 MIN_CHANCE = 0.5
 MIN_TEMPLATE_SHARE = 0.8
-_WORDS = r"[^a-z0-9.]+"
+_WINDOW = "array<struct<share:double,size:int,tight:int,early:int,first:int,last:int,family:int>>"
+
+
+def template_words(notice: str) -> list[str]:
+    """The words of a notice: letters, digits and inner full stops in lower case."""
+    return [w for part in re.split(r"[^a-z0-9.]+", notice.lower()) if (w := part.strip("."))]
+
+
+def cues() -> list[str]:
+    """Words of which every possible notice has at least one.
+
+    A template with naming words gives one of them. Of any other, so many words
+    are taken that a notice with all of them missing has too few left.
+    """
+    found = set()
+    for family, notices in TEMPLATES.items():
+        for notice in notices:
+            words = sorted(set(template_words(notice)), key=lambda w: (-len(w), w))
+            missing = sum(len(words) - k >= MIN_TEMPLATE_SHARE * len(words) for k in range(1, len(words)))
+            found.update([w for w in words if w in NAMES[family]][:1] or words[: missing + 1])
+    return sorted(found)
 
 
 def train_classifier(spark: SparkSession) -> PipelineModel:
@@ -73,50 +99,87 @@ def train_classifier(spark: SparkSession) -> PipelineModel:
     families = [*TEMPLATES, UNKNOWN]
     # Each notice also appears with ordinary words around it, which keeps the chances of families apart from certainty.
     around = ("{}", "// {}", "{} See the file for details.", "Copyright 2020 by the authors. {}", "the and of {} to in that")
-    rows = [(a.format(n), float(families.index(f))) for f, notices in TEMPLATES.items() for n in notices for a in around]
-    rows += [(a.format(n), float(families.index(UNKNOWN))) for n in OTHERS for a in around]
+    rows = [(" ".join(template_words(a.format(n))), float(families.index(f))) for f, notices in TEMPLATES.items() for n in notices for a in around]
+    rows += [(" ".join(template_words(a.format(n))), float(families.index(UNKNOWN))) for n in OTHERS for a in around]
     steps = [
-        RegexTokenizer(inputCol="paragraph", outputCol="words", pattern=_WORDS),
+        RegexTokenizer(inputCol="notice", outputCol="words", pattern=" "),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="one", numFeatures=1 << 12, binary=True),
         HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 13, binary=True),
         VectorAssembler(inputCols=["one", "two"], outputCol="features"),
         LogisticRegression(labelCol="family", regParam=0.002, maxIter=60, family="multinomial"),
     ]
-    table = spark.createDataFrame(rows, "paragraph string, family double").coalesce(1)
+    table = spark.createDataFrame(rows, "notice string, family double").coalesce(1)
     return Pipeline(stages=steps).fit(table)
 
 
-def _template_share(words, family):
-    """The largest share of a template's words that stand in a paragraph, over the family's templates."""
-    shares = F.lit(0.0)
-    for k, (_, notices) in enumerate(TEMPLATES.items()):
-        best = []
-        for notice in notices:
-            wanted = F.array_distinct(F.filter(F.split(F.lower(F.lit(notice)), _WORDS), lambda w: w != ""))
-            best.append(F.size(F.array_intersect(wanted, words)) / F.size(wanted))
-        shares = F.when(family == k, F.greatest(*best) if len(best) > 1 else best[0]).otherwise(shares)
-    return shares
+def _paragraphs(text: Column) -> Column:
+    """Paragraphs of a text; each of their lines has its number, its words and itself, with tabs between."""
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), "licenc", "licens"), r"[^a-z0-9.\n]+", " ")
+    words = F.regexp_replace(F.regexp_replace(words, r"(?<![a-z0-9])\.+|\.+(?![a-z0-9.])", " "), " +", " ")
+    numbered = F.transform(F.arrays_zip(F.split(words, "\n").alias("words"), F.split(text, "\n").alias("line")), lambda x, k: F.when(
+        F.trim(x["words"]) == "", ""
+    ).otherwise(F.concat_ws("\t", k + 1, F.trim(x["words"]), x["line"])))
+    return F.split(F.array_join(numbered, "\n"), r"\n\n+")
+
+
+def _windows(words: Column, family: int, notice: str) -> Column:
+    """Stretches of a paragraph, hardly longer than the template, that hold enough of its words."""
+    own = template_words(notice)
+    named = sorted(set(own) & NAMES[[*TEMPLATES][family]])
+    wanted, names = (F.array(*map(F.lit, x)).cast("array<string>") for x in (sorted(set(own)), named))
+    length, size = len(own) + len(own) // 4, len(set(own))
+    share = lambda part: F.size(F.array_intersect(wanted, part)) / F.lit(size)
+    enough = lambda part: (F.size(F.array_intersect(names, part)) == len(named)) & (share(part) >= MIN_TEMPLATE_SHARE)
+    part = lambda k: F.slice(words, k, length)
+    starts = F.filter(F.sequence(F.lit(1), F.size(words)), lambda k: F.array_contains(wanted, F.get(words, k - 1)) & enough(part(k)))
+    last = lambda k: F.array_max(
+        F.filter(F.sequence(k, F.least(k + length - 1, F.size(words))), lambda j: F.array_contains(wanted, F.get(words, j - 1)))
+    )
+    found = F.transform(starts, lambda k: F.struct(
+        share(part(k)).alias("share"), F.lit(size).alias("size"), (k - last(k)).alias("tight"), (-k).alias("early"),
+        k.alias("first"), last(k).alias("last"), F.lit(family).alias("family"),
+    ))
+    return F.when(enough(words), found.cast(_WINDOW)).otherwise(F.array().cast(_WINDOW))
 
 
 def find_licenses(docs: DataFrame, model: PipelineModel) -> DataFrame:
-    """One row per licence notice: document, line (from 1), family, chance and share of the template found.
+    """One row per licence notice: document, first line (from 1), family, chance, share of the template found, and its lines.
 
-    Paragraphs are lines. Documents without a notice, with an empty or with a
-    null text have no row; repeated rows give repeated notices.
+    Where stretches overlap, the one with the largest share of its template
+    counts, then the one of the longer template. Documents without a notice, with
+    an empty or with a null text have no row; repeated rows give repeated notices.
     """
-    lines = docs.where(F.regexp_like("text", F.lit(f"(?i){CUES}"))).select(
-        F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "paragraph")
+    cue = F.lit("(?i)(?<![a-z0-9])(?:" + "|".join(re.escape(w).replace("license", "licen[cs]e") for w in cues()) + ")(?![a-z0-9])")
+    # explode() would add a filter that works out its array a second time; explode_outer() doesn't.
+    paragraphs = docs.where(F.regexp_like("text", cue)).select(
+        F.col("doc_id").cast("long"), F.explode_outer(_paragraphs(F.col("text"))).alias("paragraph")
+    ).where(F.regexp_like("paragraph", cue))
+    field = lambda line, k: F.get(F.split(line, "\t", 3), F.lit(k))
+    lines = paragraphs.select("doc_id", F.filter(F.split("paragraph", "\n"), lambda x: x != "").alias("lines"))
+    words_of = lambda x: F.split(field(x, 1), " ")
+    # As the output of a generator the words are made once, not at each of their many uses.
+    worded = lines.select("doc_id", "lines", F.explode_outer(F.array(F.struct(
+        F.flatten(F.transform("lines", words_of)).alias("words"),
+        F.flatten(F.transform("lines", lambda x, k: F.array_repeat(k + 1, F.size(words_of(x))))).alias("at"),
+    ))).alias("p")).select("doc_id", "lines", F.col("p.words").alias("all_words"), "p.at")
+    found = F.concat(*(_windows(F.col("all_words"), k, n) for k, notices in enumerate(TEMPLATES.values()) for n in notices))
+    apart = F.aggregate(
+        F.reverse(F.array_sort(found)), F.array().cast(_WINDOW),
+        lambda done, x: F.when(
+            F.exists(done, lambda y: (y["first"] <= x["last"]) & (x["first"] <= y["last"])), done
+        ).otherwise(F.concat(done, F.array(x))),
     )
-    lines = lines.where(F.regexp_like("paragraph", F.lit(f"(?i){CUES}")))
-    scored = model.transform(lines).withColumn("chance", F.array_max(vector_to_array("probability")))
-    families = F.array(*map(F.lit, [*TEMPLATES, UNKNOWN]))
-    return (
-        scored.where((F.col("prediction") < len(TEMPLATES)) & (F.col("chance") >= MIN_CHANCE))
-        .withColumn("template_share", _template_share(F.col("words"), F.col("prediction")))
-        .where(F.col("template_share") >= MIN_TEMPLATE_SHARE)
-        .select(
-            "doc_id", (F.col("line") + 1).cast("long").alias("line"), families[F.col("prediction").cast("int")].alias("family"),
-            "chance", "template_share", "paragraph",
+    first, last = F.get("at", F.col("x.first") - 1), F.get("at", F.col("x.last") - 1)
+    notices = (
+        worded.withColumn("x", F.explode_outer(apart)).where("x is not null").select(
+            "doc_id", field(F.get("lines", first - 1), 0).cast("long").alias("line"), "x.family", F.col("x.share").alias("template_share"),
+            F.array_join(F.slice("all_words", F.col("x.first"), F.col("x.last") - F.col("x.first") + 1), " ").alias("notice"),
+            F.array_join(F.transform(F.slice("lines", first, last - first + 1), lambda x: field(x, 2)), "\n").alias("paragraph"),
         )
     )
+    scored = model.transform(notices).withColumn("chance", F.array_max(vector_to_array("probability")))
+    names = F.array(*map(F.lit, TEMPLATES))
+    return scored.where((F.col("prediction") == F.col("family")) & (F.col("chance") >= MIN_CHANCE)).select(
+        "doc_id", "line", F.get(names, F.col("family")).alias("family"), "chance", "template_share", "paragraph"
+    )

@@ -216,6 +216,21 @@ def test_licence_notices_are_named_and_other_lines_left(spark):
     assert {(r.doc_id, r.line, r.family) for r in rows} == {(0, 2, "MIT"), (1, 1, "CC-BY-NC")}
 
 
+def test_wrapped_short_and_neighbouring_licence_notices_are_found(spark):
+    texts = [
+        "x\n\n// Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated documentation files",
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:",
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by",
+        "MIT License", "Licensed under the MIT license", "Published under CC BY-NC 4.0.",
+        "One part:\nReleased under the MIT License.\nThe other:\nLicensed under the Apache License, Version 2.0.",
+        "Released under the\n\nMIT", "Released under the new license.",
+    ]
+    rows = licenses.find_licenses(table(spark, texts), licenses.train_classifier(spark)).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in rows) == [
+        (0, 3, "MIT"), (1, 1, "BSD"), (2, 1, "GPL"), (3, 1, "MIT"), (4, 1, "MIT"), (5, 1, "CC-BY-NC"), (6, 2, "MIT"), (6, 4, "Apache-2.0"),
+    ]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(9)
     words = ["".join(rng.choice(["lo", "mi", "ra", "ne"]) for _ in range(3)) for _ in range(60)]
