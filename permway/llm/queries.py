@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permway.llm import bpe, language_model, licenses, packing, pii, quality, secrets, similarity, toxicity
+from permway.llm import (
+    bpe, language_model, licenses, line_quality, packing, pii, quality, secrets, similarity, target_sampling, toxicity,
+)
 from permway.llm.text import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -91,3 +93,19 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(F.col("doc_id"), 10) == 0, F.lit(False))
     model = language_model.train_language_model(docs.where(~held_out))
     return language_model.score_documents(docs, model).withColumn("held_out", held_out)
+
+
+def rate_line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quality score for every document from its lines; a fifth of the documents is held out from training."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, source_dir, "labels").where(_fold(F.col("doc_id"), 5) != 0)
+    held_out = F.coalesce(_fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    return line_quality.score_documents(docs, line_quality.train_quality(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "content_share"
+    )
+
+
+def draw_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like those of the benchmark."""
+    docs = read_table(spark, source_dir, "documents")
+    return target_sampling.resample(docs, target_sampling.learn_target(docs, read_table(spark, source_dir, "benchmark")))
