@@ -23,12 +23,17 @@ from permway.sources.tables import RawTables
 from permway.store import TableStore
 
 
+#: Tables that are refreshed route by route, and so dealt out by route.
+ROUTE_TABLES = ("route_lines", "way_segments", "route_tags")
+
+
 def _cached(fn: Callable[["RailNetwork"], DataFrame]):
     name = fn.__name__
+    by = ["route_id"] if name in ROUTE_TABLES else []
 
     def wrapper(self: "RailNetwork") -> DataFrame:
         if name not in self._memo:
-            self._memo[name] = self.store.write(name, fn(self))
+            self._memo[name] = self.store.write(name, fn(self), by)
         return self._memo[name]
 
     wrapper.__name__ = name

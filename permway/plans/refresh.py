@@ -2,9 +2,9 @@
 
 A new or replaced survey delivery changes a route's line, its way segments
 and its tag shares. :func:`refresh_routes` recomputes exactly those rows for
-a set of changed routes and replaces them in the stored tables, writing new
-snapshots (a table is never overwritten while it is read). A changed route
-that now yields nothing (rejected, or no way to match) loses its old rows.
+a set of changed routes and replaces them in the stored tables, which are dealt
+out by route: only the buckets of these routes are written. A changed route that
+now yields nothing (rejected, or no way to match) loses its old rows.
 """
 
 from __future__ import annotations
@@ -60,15 +60,12 @@ def refresh_routes(net: RailNetwork, processed: DataFrame, changed: DataFrame) -
 
     before = built_features(net)
     if before is not None and not store.exists(BUILT):
-        before = store.write(BUILT, before)
+        store.write(BUILT, before, ["route_id"])
     out = store.replace_keys(LINES, lines, ["route_id"], keys)
     store.replace_keys(SEGMENTS, segs, ["route_id"], keys)
     store.replace_keys(TAGS, shares, ["route_id"], keys)
     # Written last: after a stop in between, the same routes count as changed and are built again.
-    done = current.select("route_id", "feature_id")
-    if before is not None:
-        done = before.join(keys, "route_id", "left_anti").unionByName(done)
-    store.write(BUILT, done)
+    store.replace_keys(BUILT, current.select("route_id", "feature_id"), ["route_id"], keys)
     return out
 
 

@@ -40,7 +40,7 @@ def run_batches(stream: DataFrame, store: TableStore, name: str,
                 handle: Callable[[DataFrame, int], None]) -> None:
     """Run ``handle`` on every micro-batch until the available files are consumed.
 
-    Of the snapshots that the batches write, the last two of each table stay.
+    Of the versions that the batches write, the last two of each table stay.
     """
     earlier = store.n_written()
 
@@ -67,12 +67,15 @@ def ingest_ways(spark: SparkSession, folder: str, store: TableStore, glob: str |
     """Merge way responses into the ways table: per way the earliest fetch wins, even one
     that arrives late. Also keeps the tag cast failure report current."""
     def handle(batch: DataFrame, _bid: int) -> None:
-        rows = osm.first_fetch(osm.rail_rows(batch), "way_id")
-        stored = store.read("stream_way_rows")
-        merged = rows if stored is None else osm.first_fetch(stored.unionByName(rows), "way_id")
-        merged = store.write("stream_way_rows", merged)
-        store.write("stream_ways", osm.typed_ways(merged))
-        store.write("stream_way_tag_failures", osm.tag_cast_failures(merged))
+        rows = osm.rail_rows(batch)
+        keys = rows.select("way_id").distinct()
+        stored = store.read_near("stream_way_rows", keys)
+        if stored is not None:
+            rows = stored.join(keys, "way_id", "left_semi").unionByName(rows)
+        store.replace_keys("stream_way_rows", osm.first_fetch(rows, "way_id"), ["way_id"], keys)
+        merged = store.read_near("stream_way_rows", keys).join(keys, "way_id", "left_semi")
+        store.replace_keys("stream_ways", osm.typed_ways(merged), ["way_id"], keys)
+        store.replace_keys("stream_way_tag_failures", osm.tag_cast_failures(merged), ["way_id"], keys)
 
     run_batches(read_stream(spark, folder, "rail_ways", glob), store, "ways", handle)
     return store.read("stream_ways")
@@ -105,12 +108,13 @@ def ingest_relations(spark: SparkSession, folder: str, store: TableStore, glob:
     route rails of affected routes current."""
     def handle(batch: DataFrame, _bid: int) -> None:
         rows = store.append_new("stream_relation_rows", batch.dropDuplicates(["relation_id", "fetched_at"]),
-                                ["relation_id", "fetched_at"])
+                                ["relation_id", "fetched_at"], by=["relation_id"])
         touched = batch.select(F.col("relation_id").alias("route_id")).unionByName(
             osm.catalogue_refs(batch.filter(F.col("relation_id") == catalogue_id), catalogue_id).select("route_id")
         ).distinct()
+        relations = touched.withColumnRenamed("route_id", "relation_id")
         classified = osm.classify_routes(
-            rows.join(touched.withColumnRenamed("route_id", "relation_id"), "relation_id", "left_semi")
+            store.read_near("stream_relation_rows", relations).join(relations, "relation_id", "left_semi")
             .unionByName(rows.filter(F.col("relation_id") == catalogue_id)), catalogue_id)
         classified = classified.join(touched, "route_id", "left_semi")
         index = osm.route_index(classified)
@@ -127,9 +131,9 @@ def ingest_relations(spark: SparkSession, folder: str, store: TableStore, glob:
 def ingest_lidar(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None) -> DataFrame:
     """Rebuild the tiles of every sheet that received points, from all its points so far."""
     def handle(batch: DataFrame, _bid: int) -> None:
-        points = store.append_new("stream_lidar_points", batch.dropDuplicates(["sheet", "seq"]), ["sheet", "seq"])
+        store.append_new("stream_lidar_points", batch.dropDuplicates(["sheet", "seq"]), ["sheet", "seq"], by=["sheet"])
         sheets = batch.select("sheet").distinct()
-        pts = points.join(sheets, "sheet", "left_semi")
+        pts = store.read_near("stream_lidar_points", sheets).join(sheets, "sheet", "left_semi")
         grids = raster.sheet_grids(pts)
         cells = raster.rasterize(pts, grids)
         tiles = raster.tile(raster.fill_gaps(cells, grids), grids).select(
@@ -156,7 +160,7 @@ def ingest_route_deliveries(net: RailNetwork, folder: str, glob: str | None = No
             candidates = survey.newer_than(candidates, stored)
         candidates = net.materialize("delivery_candidates", candidates)
         if stored is None:
-            processed = store.write("stream_processed_routes", candidates)
+            processed = store.write("stream_processed_routes", candidates, ["route_id"])
         else:
             processed = store.replace_keys("stream_processed_routes", candidates, ["route_id"],
                                            candidates.select("route_id"))
