@@ -21,6 +21,11 @@ def latlon_line(col: Column | str) -> Column:
     )
 
 
+def flip_coordinates(line: Column) -> Column:
+    """A line with x and y swapped, for data that names the axes in the other order; z stays."""
+    return F.transform(line, lambda p: p.withField("x", p["y"]).withField("y", p["x"]))
+
+
 def planar_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     """Euclidean distance in coordinate units."""
     dx = x2 - x1

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from permway.operators import quality, raster
 from permway.operators.spatial import points_in_polygon
-from permway.plans import elevation, refresh, reports, stations
+from permway.plans import elevation, refresh, reports, running, stations
 from permway.plans.network import RailNetwork
 from permway.session import apply_recommended_conf, new_work_root, ship_package
 from permway.sources import deliveries, osm
@@ -224,8 +224,8 @@ def route_ways_for_route(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def route_electrification_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of each route's segments per electrification value (table ``route_tags``)."""
-    return open_network(spark, source_dir).route_tags()
+    """Share of each route's segments per electrification value, greatest first (table ``route_tags``)."""
+    return open_network(spark, source_dir).route_tags().orderBy("route_id", F.desc("tag_portion"), "tag_value")
 
 
 def route_tag_shares_all_tags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,23 +279,22 @@ def stations_near_route_vertices(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def place_route_stations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stations of each route at their nearest vertex; also published as view ``station_relation``."""
+    """Stations of each route at their nearest vertex, by route and station; also published as view ``station_relation``."""
     rel = open_network(spark, source_dir).station_relation()
     rel.createOrReplaceTempView("station_relation")
-    return rel
+    return rel.orderBy("route_id", "station_id")
 
 
 def place_even_route_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each route's stations placed on its resampled line."""
     rel = open_network(spark, source_dir).even_station_relation()
     rel.createOrReplaceTempView("even_station_relation")
-    return rel
+    return rel.orderBy("route_id", "station_id")
 
 
 def route_station_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stations in travel order with chainage and the gap to the next one."""
-    net = open_network(spark, source_dir)
-    return stations.sequence(net.station_relation(), net.route_chainage(), net.stations())
+    return open_network(spark, source_dir).station_sequence()
 
 
 def stations_off_network(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,6 +309,39 @@ def junction_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     return stations.junctions(net.station_relation(), net.stations())
 
 
+# --- running along routes ----------------------------------------------------------------
+
+def route_curvature_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Turning angle and curve radius at every vertex of each surveyed route."""
+    return open_network(spark, source_dir).route_curves()
+
+
+def speed_limit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Way segments whose speed limit is higher than the curves of the surveyed line allow."""
+    net = open_network(spark, source_dir)
+    return running.speed_conflicts(net.way_segments(), net.ways(), net.route_curves())
+
+
+def station_running_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shortest running time from each station of a route to the next at the matched speed limits."""
+    net = open_network(spark, source_dir)
+    return running.running_times(net.station_sequence(), net.station_relation(), net.route_chainage(), net.nearest_ways())
+
+
+def station_distances_from_hub(spark: SparkSession, source_dir: str, start: int | None = None) -> DataFrame:
+    """Shortest distance by rail from a station (default: the one on the most routes) to all that can be reached."""
+    net = open_network(spark, source_dir)
+    sequence = net.station_sequence()
+    start = running.busiest_station(sequence) if start is None else start
+    return running.distances_from(sequence, start, net.materialize)
+
+
+def station_spacing_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Neighbouring stations unusually close together or far apart for their route."""
+    net = open_network(spark, source_dir)
+    return running.spacing_outliers(net.station_sequence(), materialize=net.materialize)
+
+
 # --- terrain --------------------------------------------------------------------------------
 
 def rasterize_lidar_points(spark: SparkSession, source_dir: str) -> DataFrame:

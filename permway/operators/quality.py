@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Most keys sent to every task, of some 16 bytes each.
+MOST_BROADCAST = 1_000_000
+
 
 def comparable(df: DataFrame) -> list[Column]:
     """Columns of ``df`` in a form Spark can group on (maps become sorted entry arrays)."""
@@ -18,17 +21,23 @@ def comparable(df: DataFrame) -> list[Column]:
     return out
 
 
-def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
+def key_violations(df: DataFrame, key: str, table_name: str, most_broadcast: int = MOST_BROADCAST) -> DataFrame:
     """Key values held by two or more rows, with the number of rows and of distinct rows.
 
-    Rows are first counted per (key, whole row), which map-side combining
-    shrinks to distinct rows before the shuffle; NULL keys are skipped.
+    Keys are counted first, which reads no other column. Whole rows are then
+    compared for repeated keys only. Up to ``most_broadcast`` of these go to every
+    task, so that rows with a unique key aren't moved; more are joined by key.
+    NULL keys are skipped.
     """
-    rows = df.filter(F.col(key).isNotNull()).select(F.col(key).alias("key_value"), F.struct(*comparable(df)).alias("r"))
-    per_row = rows.groupBy("key_value", "r").agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_row.groupBy("key_value").agg(
-        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-    return per_key.filter(F.col("n_rows") >= 2).select(
+    rows = df.filter(F.col(key).isNotNull())
+    repeated = rows.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("n_rows")).filter("n_rows >= 2")
+    repeated = repeated.checkpoint(eager=True)
+    few = repeated.count() <= most_broadcast
+    whole = rows.select(F.col(key).alias("key_value"), F.struct(*comparable(df)).alias("r")).join(
+        F.broadcast(repeated) if few else repeated.hint("merge"), "key_value")
+    # Equal rows are put together before they are moved.
+    return whole.distinct().groupBy("key_value", "n_rows").agg(
+        F.count(F.lit(1)).alias("n_distinct")).select(
         F.lit(table_name).alias("table_name"), F.col("key_value").cast("long").alias("key_value"),
         F.col("n_rows").cast("long").alias("n_rows"), F.col("n_distinct").cast("long").alias("n_distinct"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from permway.operators.numbering import Materialize, checkpointed, running_offsets
 from permway.operators.spatial import covering_tiles, pixel_value, tile_grid_size
 
 RESOLUTION = 5.0
@@ -110,18 +111,18 @@ def fill_gaps(cells: DataFrame, grids: DataFrame, max_distance: int = FILL_DISTA
     ).filter(F.col("z").isNotNull())
 
 
-def tile(cells: DataFrame, grids: DataFrame, res: float = RESOLUTION, size: int = TILE_SIZE) -> DataFrame:
+def tile(cells: DataFrame, grids: DataFrame, res: float = RESOLUTION, size: int = TILE_SIZE,
+         materialize: Materialize = checkpointed) -> DataFrame:
     """Cut each sheet's grid into ``size`` x ``size`` tiles numbered from 1 by sheet, row, column.
 
     Every block is a tile, even an empty one. Tile numbers come from a
-    per-sheet table (one row per sheet), so no window spans all tiles.
+    per-sheet table, whose tile counts are added up in ranges of sheets.
     """
     g = grids.withColumns({
         "nbr": F.ceil(F.col("height") / size).cast("int"),
         "nbc": F.ceil(F.col("width") / size).cast("int"),
     })
-    order = Window.orderBy("sheet").rowsBetween(Window.unboundedPreceding, -1)
-    g = g.withColumn("_off", F.coalesce(F.sum(F.col("nbr") * F.col("nbc")).over(order), F.lit(0)))
+    g = running_offsets(g, ["sheet"], F.col("nbr") * F.col("nbc"), "_off", materialize)
     px = cells.join(g.select("sheet", "width"), "sheet").select(
         "sheet", "z",
         F.floor(F.col("row") / size).cast("int").alias("br"),

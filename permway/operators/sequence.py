@@ -60,6 +60,21 @@ def running_sums(
     return out.drop(_CHUNK, *tmp, *[f"{t}_off" for t in tmp])
 
 
+def running_minimum(
+    df: DataFrame, keys: Sequence[str], pos: str, value: Column, out: str, chunk: int = DEFAULT_CHUNK, backwards: bool = False
+) -> DataFrame:
+    """Add ``out`` = the smallest non-NULL ``value`` of this row and all rows before it in ``pos`` order
+    (after it if ``backwards``)."""
+    keyed = df.withColumns({_CHUNK: F.floor(F.col(pos) / chunk), "_seq_v": value})
+    by = lambda column: F.col(column).desc() if backwards else F.col(column).asc()
+    before = Window.partitionBy(*keys).orderBy(by(_CHUNK)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = keyed.groupBy(*keys, _CHUNK).agg(F.min("_seq_v").alias("_seq_m")).select(
+        *keys, _CHUNK, F.min("_seq_m").over(before).alias("_seq_off"))
+    within = Window.partitionBy(*keys, _CHUNK).orderBy(by(pos)).rowsBetween(Window.unboundedPreceding, 0)
+    return keyed.join(offsets, [*keys, _CHUNK]).withColumn(
+        out, F.least("_seq_off", F.min("_seq_v").over(within))).drop(_CHUNK, "_seq_v", "_seq_off")
+
+
 def running_sum(
     df: DataFrame,
     keys: Sequence[str],
@@ -159,3 +174,48 @@ def trailing_mean(
 def chunk_by(idx: str, chunk: int = DEFAULT_CHUNK) -> Column:
     """The chunk of an index column, for :func:`running_sum` and :func:`ordinal`."""
     return F.floor(F.col(idx) / chunk)
+
+
+#: Positions of one block, blocks of the next level, and so on.
+_FAN = 16
+_LEVELS = 6
+
+
+def _between(first: Column, end: Column) -> Column:
+    return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _covering_blocks(start: Column, end: Column) -> Column:
+    """The fewest aligned blocks that make up the positions ``start`` to ``end``, both included.
+
+    A block of level ``k`` holds ``_FAN ** k`` positions. A range has at most two
+    parts on each level below the top: what stands out at either end.
+    """
+    bound = lambda k: (F.ceil(start / _FAN**k), F.floor((end + 1) / _FAN**k))
+    on_level = lambda k: lambda b: F.struct(F.lit(k).alias("level"), b.alias("block"))
+    parts = []
+    for k in range(_LEVELS):
+        low, high = bound(k)
+        inner_low, inner_high = bound(k + 1)
+        split = (inner_low < inner_high) & F.lit(k + 1 < _LEVELS)
+        ends = F.concat(_between(low, inner_low * _FAN), _between(inner_high * _FAN, high))
+        blocks = F.when(split, ends).otherwise(_between(low, high))
+        parts.append(F.transform(blocks, on_level(k)))
+    return F.concat(*parts)
+
+
+def range_minimum(
+    ranges: DataFrame, rows: DataFrame, keys: Sequence[str], span: tuple[str, str], pos: str, value: str, out: str
+) -> DataFrame:
+    """Add ``out`` to each of ``ranges``: the smallest ``value`` of ``rows`` from position ``span[0]`` to ``span[1]``.
+
+    Both ends are included, NULL values don't count, and ranges without a value
+    are left out. Ranges may overlap. They meet the minima of blocks of
+    positions, a number that grows with the logarithm of their length, never
+    their single rows.
+    """
+    levels = F.array(*(F.struct(F.lit(k).alias("level"), F.floor(F.col(pos) / _FAN**k).alias("block")) for k in range(_LEVELS)))
+    blocks = rows.filter(F.col(value).isNotNull()).select(*keys, value, F.explode(levels).alias(_CHUNK)).groupBy(
+        *keys, _CHUNK).agg(F.min(value).alias(out))
+    pieces = ranges.withColumn(_CHUNK, F.explode(_covering_blocks(F.col(span[0]), F.col(span[1]))))
+    return pieces.join(blocks, [*keys, _CHUNK]).groupBy(*ranges.columns).agg(F.min(out).alias(out))

@@ -58,13 +58,13 @@ def nearest_ways(
     return best.select("route_id", "idx", "way_id", "maxspeed", "dist")
 
 
-def segments(nearest: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Cut routes into runs of constant despiked speed; one row per (route, way, run).
+def despiked(nearest: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """The way and speed of every vertex without spikes: ``route_id, idx, d_way, d_speed, flag``.
 
-    Despiking is one pass over raw values: a vertex whose speed differs from
-    the previous one, while the previous equals the next, takes the previous
-    vertex's way and speed. A run starts at each change of despiked speed.
-    ``idx`` must be dense per route.
+    One pass over raw values: a vertex whose speed differs from the previous
+    one, while the previous equals the next, takes the previous vertex's way and
+    speed. ``flag`` is 1 where the despiked speed changes. ``idx`` must be dense
+    per route.
     """
     framed, part = with_halo(nearest.select("route_id", "idx", "way_id", "maxspeed"),
                              ["route_id"], "idx", before=2, after=1, chunk=chunk)
@@ -76,8 +76,15 @@ def segments(nearest: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
         "d_speed": F.when(spike, prev_s).otherwise(F.col("maxspeed")),
     })
     d = d.withColumn("flag", F.when(F.lag("d_speed").over(w) != F.col("d_speed"), 1))
-    d = finish_halo(d)
-    runs = running_sum(d, ["route_id"], ["idx"], F.col("flag"), "run", chunk_by("idx", chunk))
+    return finish_halo(d)
+
+
+def segments(nearest: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Cut routes into runs of constant despiked speed; one row per (route, way, run).
+
+    A run starts at each change of :func:`despiked` speed.
+    """
+    runs = running_sum(despiked(nearest, chunk), ["route_id"], ["idx"], F.col("flag"), "run", chunk_by("idx", chunk))
     return runs.groupBy("route_id", F.col("d_way").alias("way_id"), "run").agg(
         F.min("idx").cast("int").alias("start_order"),
         F.max("idx").cast("int").alias("end_order"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from permway.functions import crs
 from permway.operators import raster
 from permway.operators.spatial import tile_grid_size
-from permway.plans import elevation, matching, routes, stations
+from permway.plans import elevation, matching, routes, running, stations
 from permway.sources import osm, survey
 from permway.sources.tables import RawTables
 from permway.store import TableStore
@@ -85,7 +85,7 @@ class RailNetwork:
             if stored is not None:
                 lines = lines.join(stored.select("route_id").distinct(), "route_id", "left_anti")
                 base = stored.agg(F.coalesce(F.max("gid"), F.lit(0))).first()[0]
-            with_ids = osm.with_load_order_ids(lines, base)
+            with_ids = osm.with_load_order_ids(lines, base, self.materialize)
             self._memo["route_rails"] = self.store.append_new("route_rails", with_ids, ["route_id", "member_pos"])
         return self._memo["route_rails"]
 
@@ -208,6 +208,11 @@ class RailNetwork:
         return j.select("route_id", "way_id", "start_order", "end_order", "maxspeed", "electrified",
                         "start_m", "end_m")
 
+    @_cached
+    def route_curves(self) -> DataFrame:
+        """Turning angle and curve radius at every vertex of the surveyed lines."""
+        return running.curvature(self.route_vertices_5514())
+
     # --- stations ------------------------------------------------------------------------
     @_cached
     def station_pairs(self) -> DataFrame:
@@ -222,6 +227,11 @@ class RailNetwork:
         return stations.place_on_points(self.station_relation(), self.stations(), self.even_points(),
                                         self.materialize)
 
+    @_cached
+    def station_sequence(self) -> DataFrame:
+        """Stations of each route in travel order."""
+        return stations.sequence(self.station_relation(), self.route_chainage(), self.stations())
+
     # --- terrain ---------------------------------------------------------------------------
     @_cached
     def lidar_grids(self) -> DataFrame:
@@ -237,7 +247,7 @@ class RailNetwork:
 
     @_cached
     def terrain_tiles(self) -> DataFrame:
-        return raster.tile(self.filled_cells(), self.lidar_grids())
+        return raster.tile(self.filled_cells(), self.lidar_grids(), materialize=self.materialize)
 
     def dtm_tiles(self) -> DataFrame:
         return self.raw.dtm_tiles

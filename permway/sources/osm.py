@@ -8,11 +8,12 @@ responses twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permway.functions import tags as T
 from permway.functions.geometry import latlon_line
+from permway.operators.numbering import Materialize, checkpointed, running_offsets
 from permway.operators.spatial import radius_join
 
 CATALOGUE_ID = 1000000000007
@@ -118,14 +119,13 @@ def member_lines(classified: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def with_load_order_ids(rows: DataFrame, base: int = 0) -> DataFrame:
+def with_load_order_ids(rows: DataFrame, base: int = 0, materialize: Materialize = checkpointed) -> DataFrame:
     """Add ``gid``: serial ids in load order (route, then member position), from ``base + 1``.
 
-    Offsets come from a per-route count table, so no window spans all rows.
+    Offsets come from a per-route count table, which is added up in ranges of routes.
     """
     counts = rows.groupBy("route_id").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("route_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    offsets = running_offsets(counts, ["route_id"], F.col("_n"), "_off", materialize).drop("_n")
     return rows.join(offsets, "route_id").withColumn(
         "gid", F.lit(base) + F.col("_off") + F.col("member_pos") + 1).drop("_off")
 

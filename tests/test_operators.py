@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from permway.functions import crs, tags
+from permway.functions.geometry import flip_coordinates
 from permway.operators import merge, raster, sequence
+from permway.operators.quality import key_violations
 from permway.operators.spatial import _cells_in_reach, nearest_segment, points_in_polygon, radius_join
 from permway.plans import elevation, matching
 from permway.sources import osm
@@ -241,3 +243,18 @@ def test_geodesic_distance(spark):
     got = [r.s for r in crs.with_geodesic_distance(df, "a", "b", "c", "d", "s").collect()]
     assert abs(got[0] - 111319.49079327357) < 1e-6
     assert got[1] == 0.0
+
+
+def test_flipped_coordinates_swap_x_and_y_only(spark):
+    df = spark.createDataFrame([([(1.0, 2.0, 3.0), (4.0, 5.0, None)],)], "g array<struct<x:double,y:double,z:double>>")
+    assert [tuple(p) for p in df.select(flip_coordinates(F.col("g")).alias("g")).first().g] == [(2.0, 1.0, 3.0), (5.0, 4.0, None)]
+
+
+@pytest.mark.parametrize("most_broadcast", [10, 0])
+def test_key_check_moves_rows_of_repeated_keys_only(spark, most_broadcast):
+    rows = [(k, [float(k)] * 3) for k in range(50)] + [(7, [7.0] * 3), (7, [None, 1.0]), (8, [8.0] * 3), (None, []), (None, [])]
+    df = spark.createDataFrame(rows, "rid long, values array<double>")
+    out = key_violations(df, "rid", "tiles", most_broadcast)
+    assert sorted(map(tuple, out.collect())) == [("tiles", 7, 3, 2), ("tiles", 8, 2, 1)]
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (most_broadcast > 0)
