@@ -44,9 +44,10 @@ def open_network(spark: SparkSession, source_dir: str) -> RailNetwork:
 
 def load_route_catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route index from the catalogue relation: abandoned routes dropped, refs normalised.
-    Writes ``route_index`` and ``route_rejects``."""
+    Writes ``route_index``, ``route_rejects`` and ``ref_normalization_report``."""
     net = open_network(spark, source_dir)
     net.route_rejects()
+    net.ref_normalization_report()
     return net.route_index().select("route_id", "ref", "name")
 
 
@@ -135,7 +136,7 @@ def ways_within_boundary(spark: SparkSession, source_dir: str,
 
 def route_ref_normalization_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route refs that normalisation changes or nulls."""
-    return osm.ref_normalization_report(open_network(spark, source_dir).route_status())
+    return open_network(spark, source_dir).ref_normalization_report()
 
 
 def abandoned_and_rejected_routes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -614,8 +615,7 @@ def load_terrain_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
     store = open_network(spark, source_dir).store
     delivered = spark.read.parquet(f"{source_dir}/delivered_files.parquet")
     store.write("missing_feeds", deliveries.listed_sheets(delivered)[1])
-    points = store.write("sheet_points", deliveries.read_sheet_points(delivered))
-    return deliveries.account_for_sheets(delivered, points)
+    return deliveries.load_sheets(store, delivered)
 
 
 def sheet_download_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -628,7 +628,7 @@ def sheet_download_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 def decode_lidar_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Points of all readable sheet archives, LAS or XYZ."""
     delivered = spark.read.parquet(f"{source_dir}/delivered_files.parquet")
-    return deliveries.read_sheet_points(delivered).where("seq > 0")
+    return deliveries.read_sheet_points(deliveries.sheet_archives(delivered))
 
 
 def rail_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -639,19 +639,8 @@ def rail_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- files ------------------------------------------------------------------------------------
 
-def export_terrain_rasters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One DEFLATE GeoTIFF per LiDAR sheet from the gap-filled 5 m grid, written below the
-    job's work folder; returns ``(sheet, path, n_bytes)``."""
-    from permway.sources import files
-    net = open_network(spark, source_dir)
-    return net.store.write("exported_rasters", files.export_rasters(
-        net.filled_cells(), net.lidar_grids(), f"{net.store.root}/rasters"))
-
-
 def decode_terrain_rasters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exported sheet GeoTIFFs read back as 32 x 32 tiles with georeference and heights."""
+    """Delivered single-band GeoTIFFs as 128 x 128 tiles with georeference and row-major heights."""
     from permway.sources import files
-    net = open_network(spark, source_dir)
-    folder = f"{net.store.root}/rasters"
-    net.store.write("exported_rasters", files.export_rasters(net.filled_cells(), net.lidar_grids(), folder))
-    return files.decode_rasters(files.read_binary(spark, folder, "*.tif"), tile_size=32)
+    delivered = spark.read.parquet(f"{source_dir}/delivered_files.parquet")
+    return files.decode_rasters(deliveries.raster_files(delivered))

@@ -76,6 +76,11 @@ class RailNetwork:
         """Catalogue routes left out, less those that have reached the index since."""
         return osm.rejected_routes(self.route_status()).join(self.route_index(), "route_id", "left_anti")
 
+    @_cached
+    def ref_normalization_report(self) -> DataFrame:
+        """Route numbers that normalisation changes, or nulls as they can't be parsed."""
+        return osm.ref_normalization_report(self.route_status())
+
     def route_rails(self) -> DataFrame:
         """Member rails of indexed routes, with load-order ids; loaded routes are skipped."""
         if "route_rails" not in self._memo:

@@ -46,21 +46,6 @@ def new_work_root(spark: SparkSession, name: str = "build") -> str:
     return f"{checkpoint_dir(spark)}/permway/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """A ``file:`` URI (as Spark reports folders) as a path for Python file IO.
-
-    Raises for other schemes: writing from Python tasks needs a file system
-    mounted on every executor.
-    """
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        raise ValueError(f"{uri} is not a mounted file system path")
-    return uri
-
-
 _SHIPPED: set[str] = set()
 
 

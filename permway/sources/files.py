@@ -22,10 +22,10 @@ import zlib
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permway.session import local_path
+from permway.operators.numbering import running_offsets
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -323,7 +323,7 @@ def decode_rasters(files: DataFrame, tile_size: int = 128) -> DataFrame:
     cut into ``tile_size`` blocks; nodata pixels become NULL.
 
     Tiles are numbered in file-name order, then block row and column, from a
-    per-file tile count table, so numbering needs no window over all tiles.
+    per-file tile count table, added up in ranges of names.
     """
     def decode(batches):
         for pdf in batches:
@@ -346,38 +346,12 @@ def decode_rasters(files: DataFrame, tile_size: int = 128) -> DataFrame:
         decode, "name string, pos long, ulx double, uly double, scale_x double, scale_y double, "
                 "width int, height int, values array<double>")
     counts = tiles.groupBy("name").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(
-        Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    offsets = running_offsets(counts, ["name"], F.col("_n"), "_off")
     return tiles.join(offsets.select("name", "_off"), "name").select(
         (F.col("_off") + F.col("pos") + 1).alias("rid"), "ulx", "uly", "scale_x", "scale_y", "width", "height",
         "values", F.col("name").alias("source"))
 
 
-def export_rasters(cells: DataFrame, grids: DataFrame, out_dir: str, res: float = 5.0) -> DataFrame:
-    """Write one DEFLATE GeoTIFF per sheet from its cells; returns ``(sheet, path, n_bytes)``.
-
-    Each sheet is one group (a sheet's grid is bounded by its fixed map size).
-    ``out_dir`` must be a folder every executor can write (a mounted shared
-    file system).
-    """
-    j = cells.join(grids.select("sheet", "ulx", "uly", "width", "height"), "sheet")
-    folder = local_path(out_dir)
-
-    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        sheet = pdf["sheet"].iloc[0]
-        h, w = int(pdf["height"].iloc[0]), int(pdf["width"].iloc[0])
-        arr = np.full((h, w), np.nan)
-        arr[pdf["row"].to_numpy(), pdf["col"].to_numpy()] = pdf["z"].to_numpy(dtype=float)
-        data = write_geotiff(arr, float(pdf["ulx"].iloc[0]), float(pdf["uly"].iloc[0]), res)
-        os.makedirs(folder, exist_ok=True)
-        path = f"{folder}/{sheet}.tif"
-        with open(path, "wb") as fh:
-            fh.write(data)
-        return pd.DataFrame({"sheet": [sheet], "path": [path], "n_bytes": [len(data)]})
-
-    return j.groupBy("sheet").applyInPandas(encode, "sheet string, path string, n_bytes long")
-
-
 # --- download manifest ---------------------------------------------------------------------------
 
 def feed_manifest(registry: DataFrame, feeds: DataFrame, present: DataFrame | None = None) -> DataFrame:

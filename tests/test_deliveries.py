@@ -12,7 +12,9 @@ import pytest
 
 from permway.operators.components import connected_components
 from permway.plans.reports import way_components
+from permway.session import new_work_root
 from permway.sources import deliveries, files, responses
+from permway.store import TableStore
 
 
 def _zip(members: dict[str, bytes]) -> bytes:
@@ -38,25 +40,36 @@ def test_responses_are_unpacked_or_rejected_with_a_reason(spark):
     assert responses.ways_of(responses.response_elements(raw)).first().tags == {}
 
 
-def test_archives_are_loaded_or_accounted_for(spark):
+def test_archives_are_loaded_or_accounted_for(spark, monkeypatch):
     line = [(1.0, 2.0, 3.0, None), (4.0, 5.0, 6.0, 7.0)]
     shp, dbf = files.encode_shapefile([({"id": "a", "popis": "ž" * 120}, [line]), ({"id": "b"}, [line, line])])
     feed = b'<feed xmlns="http://www.w3.org/2005/Atom"><entry><link href="http://h/AA.zip"/></entry><entry><link href="http://h/CC.zip"/></entry></feed>'
     registry = b'<r xmlns:i="urn:x"><Query i:spatial_dataset_identifier_code="http://h/f.xml"/><Query i:spatial_dataset_identifier_code="http://h/gone.xml"/></r>'
     las = files.encode_las(np.array([1.0, 2.0]), np.array([3.0, 4.0]), np.array([5.0, 9.0]))
+    side = _zip({"EE.xyz": b"1 2 3\n", "readme.txt": b"made-up side file"})
+    with_damaged_side_file = side.replace(b"made-up side", b"MADE-UP SIDE", 1)  # its checksum no longer fits
     given = [
         ("survey/one.zip", _zip({"one.shp": shp, "one.dbf": dbf})), ("survey/cut.zip", _zip({"cut.shp": shp})[:40]),
         ("terrain/registry/r.xml", registry), ("terrain/feeds/f.xml", feed),
         ("terrain/sheets/AA.zip", _zip({"AA.las": las})), ("terrain/sheets/BB.zip", _zip({"other.txt": b""})),
+        ("terrain/sheets/DD.zip", _zip({"DD.xyz": b""})), ("terrain/sheets/EE.zip", with_damaged_side_file),
     ]
     rows = [(k, path, dt.datetime(2024, 1, 1), content) for k, (path, content) in enumerate(given)]
     delivered = spark.createDataFrame(rows, "file_id long, path string, delivered_at timestamp, content binary")
     found = {(r.file_id, r.record): r for r in deliveries.read_track_axes(delivered).collect()}
     assert found[0, 1].reason is None and found[0, 1].description == "ž" * 120 and found[0, 1].geom[1].m == 7.0
     assert found[0, 2].reason == "several parts" and found[1, None].reason.startswith("archive")
-    points = deliveries.read_sheet_points(delivered)
-    status = {r.sheet: (r.listed, r.status, r.n_points, r.max_z) for r in deliveries.account_for_sheets(delivered, points).collect()}
-    assert status == {"AA": (True, "loaded", 2, 9.0), "BB": (False, "unreadable", None, None), "CC": (True, "missing", None, None)}
+    store = TableStore(spark, new_work_root(spark, "sheets"))
+    expected = {
+        "AA": (True, "loaded", 2, 9.0), "BB": (False, "unreadable", None, None), "CC": (True, "missing", None, None),
+        "DD": (False, "loaded", 0, None), "EE": (False, "loaded", 1, 3.0),
+    }
+    for _ in range(2):
+        rows = deliveries.load_sheets(store, delivered).collect()
+        assert {r.sheet: (r.listed, r.status, r.n_points, r.max_z) for r in rows} == expected
+        assert sorted(tuple(r)[:3] for r in store.read("sheet_points").collect()) == [("AA", 1, 1.0), ("AA", 2, 2.0), ("EE", 1, 1.0)]
+        # The second run must not read any archive.
+        monkeypatch.setattr(deliveries, "read_sheet_points", lambda _: pytest.fail("read again"))
     assert [r.url for r in deliveries.listed_sheets(delivered)[1].collect()] == ["http://h/gone.xml"]
 
 
