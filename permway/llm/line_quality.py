@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permway.llm.chains import expected_moves, messages
 from permway.llm.text import map_batches, texts
 
 #: Most labelled documents that the field and the curve are fitted on. All their lines are used.
@@ -99,25 +100,6 @@ class Lines:
         own[:-1] += np.where(inner[1:], after[1:], 0)
         return np.clip(own, -MOST, MOST)
 
-    def messages(self, evidence: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Odds of each line being good from the lines up to it, and from those after it.
-
-        ``stay[a, b]`` is the factor for label ``b`` after label ``a``.
-        """
-        e, order = np.exp(evidence), np.argsort(-self.counts, kind="stable")
-        firsts, counts = self.firsts[order], self.counts[order]
-        longer = np.searchsorted(-counts, -np.arange(counts.max(initial=0)), "left")  # texts with more than k lines
-        ahead, behind = e.copy(), np.ones_like(e)
-        for k in range(1, len(longer)):
-            at = firsts[: longer[k]] + k
-            r = ahead[at - 1]
-            ahead[at] = e[at] * (stay[1, 1] * r + stay[0, 1]) / (stay[1, 0] * r + stay[0, 0])
-        for k in range(len(longer) - 1, 0, -1):
-            at = firsts[: longer[k]] + k
-            r = behind[at] * e[at]
-            behind[at - 1] = (stay[1, 1] * r + stay[1, 0]) / (stay[0, 1] * r + stay[0, 0])
-        return ahead, behind
-
 
 @dataclass(frozen=True)
 class QualityField:
@@ -130,7 +112,7 @@ class QualityField:
 
     def line_chances(self, lines: Lines) -> np.ndarray:
         """Each line's chance of being good."""
-        ahead, behind = lines.messages(lines.evidence(self.weights), np.exp(self.move))
+        ahead, behind = messages(lines.evidence(self.weights), np.exp(self.move), lines.firsts, lines.counts)
         return 1 - 1 / (1 + ahead * behind)
 
     def content(self, lines: Lines) -> np.ndarray:
@@ -160,19 +142,17 @@ def fit_field(lines: Lines, good: np.ndarray, steps: int = 120, penalty: float =
     inner = np.ones(len(text), bool)
     inner[lines.firsts] = False
     second = np.flatnonzero(inner)  # lines with one before them
+    seen = np.bincount((3 * label[second]).astype(int), share[second], 4).reshape(2, 2)
     speed_w, speed_m = np.full(weights.shape, 1e-8), np.full(move.shape, 1e-8)
     for _ in range(steps):
         evidence, stay = lines.evidence(weights), np.exp(move)
-        ahead, behind = lines.messages(evidence, stay)
+        ahead, behind = messages(evidence, stay, lines.firsts, lines.counts)
         missing = share * (label - (1 - 1 / (1 + ahead * behind)))
         count = lambda at, values: np.bincount(kind[at], values, len(kinds)) @ bits
         g_w = np.stack([count(slice(None), missing), count(second - 1, missing[second]), count(second, missing[second - 1])])
-        r, s = ahead[second - 1], behind[second] * np.exp(evidence[second])
-        joint = np.stack([np.ones_like(r), s, r, r * s]) * stay.reshape(4, 1)
-        joint *= share[second] / joint.sum(0)
-        seen = np.bincount((3 * label[second]).astype(int), share[second], 4)
+        moved = expected_moves(evidence, stay, ahead, behind, second, share[second])
         g_w -= penalty * weights
-        g_m = (seen - joint.sum(1)).reshape(2, 2) - penalty * move
+        g_m = seen - moved - penalty * move
         speed_w += g_w**2
         speed_m += g_m**2
         weights, move = weights + 0.5 * g_w / np.sqrt(speed_w), move + 0.1 * g_m / np.sqrt(speed_m)

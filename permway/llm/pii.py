@@ -38,12 +38,13 @@ TRAINING = (
     ("phone", "+49 30 5550103"), ("phone", "+15555550104"), ("phone", "(030) 555-0105"), ("phone", "+33 1 55 50 01 06"),
     ("other", "2024"), ("other", "12"), ("other", "3.14"), ("other", "2.0"), ("other", "1,000"), ("other", "2024-01-31"),
     ("other", "12:30"), ("other", "v1.2.3"), ("other", "50%"), ("other", "1990s"), ("other", "3 000"), ("other", "10 20 30"),
-    ("other", "$15.00"), ("other", "a1b2c3d4e5f60718"), ("other", "04dbebab91ab85687d33eeaaf9ac699e"), ("other", "100 000 000"),
+    ("other", "$15.00"), ("other", "a1b2c3d4e5f60718"), ("other", "0123456789abcdef0123456789abcdef"), ("other", "100 000 000"),
     ("other", "16/9"), ("other", "(12)"), ("other", "@"), ("other", "@home"), ("other", "31.12.1999"), ("other", "1234567"),
     ("other", "7 8"), ("other", "1."), ("other", "2001 2002 2003 2004"), ("other", "978-3-16-148410-0"), ("other", "3"),
 )
 
-_CANDIDATE = re.compile(r"\S*[0-9@]\S*")
+#: A word with a digit or @. Other words are left at once, however long they are.
+_CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 _EDGES = ".,;:!?\"'<>[]{}|*#$%&"
 _JOINTS = _EDGES + "/=-"
 _HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -103,7 +104,7 @@ def word_features(word: str) -> list[str]:
     digits = sum("0" <= c <= "9" for c in core)
     shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", core))
     size = next(f"{low}+" for low in (20, 14, 10, 7, 5, 4, 3, 2, 1, 0) if digits >= low)
-    return ["always", f"digits {size}", f"shape {shape[:12]}", f"digits {size}, shape {shape[:12]}"] + [
+    return ["always", f"digits {size}", f"shape {shape}", f"digits {size}, shape {shape}"] + [
         name for name, flag in (
             ("only digits", core.isdigit()), ("has a letter", "a" in shape), ("has @ inside", "@" in core[1:-1]),
             ("begins with +", core.startswith("+")), ("begins with (", core.startswith("(")), ("three points", core.count(".") == 3),

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permway.llm.chains import expected_moves, messages
 from permway.llm.text import filter_batches, hash_windows, hash_words, map_batches, texts
 
 SYMBOLS = b"#*$%&|<>"
@@ -26,9 +27,8 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 MIN_CONTENT_SHARE = 0.5
 
-#: Most labelled documents, and most lines of each, that the field is trained on.
+#: Most labelled documents that the field is trained on, each with all its lines.
 TRAINING_DOCS = 2000
-TRAINING_LINES = 32
 
 FEATURES = (
     "always", "no word", "one or two words", "over seven words", "mostly capitals", "some symbols",
@@ -122,7 +122,7 @@ def train_line_field(docs: DataFrame, labels: DataFrame, max_docs: int = TRAININ
     rows = docs.select(F.col("doc_id"), "text").join(F.broadcast(chosen), "doc_id")
 
     def step(batch):
-        codes = [line_codes(t.split(b"\n")[:TRAINING_LINES])[0].tobytes() for t in texts(batch)]
+        codes = [line_codes(t.split(b"\n"))[0].tobytes() for t in texts(batch)]
         return {"doc_id": batch.column("doc_id"), "quality": batch.column("quality"), "codes": codes}
 
     sample = map_batches(
@@ -134,47 +134,27 @@ def train_line_field(docs: DataFrame, labels: DataFrame, max_docs: int = TRAININ
 
 def fit(sequences: list[np.ndarray], labels: list[int], steps: int = 60, penalty: float = 1e-3) -> LineField:
     """Maximum-likelihood weights by gradient ascent; ``labels`` has one label per sequence."""
-    emit, move = np.zeros((len(FEATURES), 2)), np.zeros((2, 2))
-    if not sequences:
-        emit[0, 1] = 1
-        return LineField(emit, move)
-    length = np.array([len(s) for s in sequences])
-    order = np.argsort(-length, kind="stable")
-    length, y = length[order], np.array(labels)[order]
-    codes = np.zeros((len(order), length[0]), np.int32)
-    for row, k in enumerate(order):
-        codes[row, : length[row]] = sequences[k]
-    inside = np.arange(length[0]) < length[:, None]
-    kinds, kind = np.unique(codes, return_inverse=True)
-    kind, bits = kind.reshape(codes.shape), _bits(kinds)
-    total, pairs = inside.sum(), max(1, (length - 1).sum())
-    active = [int((length > k).sum()) for k in range(length[0])]
-    seen_emit = np.zeros((len(kinds), 2))
-    np.add.at(seen_emit, (kind[inside], np.broadcast_to(y[:, None], inside.shape)[inside]), 1)
-    seen_move = np.diag([(length - 1)[y == c].sum() for c in (0, 1)])
-    speed_emit, speed_move = np.full(emit.shape, 1e-8), np.full(move.shape, 1e-8)
-    for _ in range(steps):
-        score = np.exp((s := bits @ emit) - s.max(1, keepdims=True))[kind]
-        step = np.exp(move - move.max())
-        ahead, behind = np.ones_like(score), np.ones_like(score)
-        ahead[:, 0] = score[:, 0] / score[:, 0].sum(1, keepdims=True)
-        for k in range(1, length[0]):
-            a = ahead[: active[k], k - 1] @ step * score[: active[k], k]
-            ahead[: active[k], k] = a / a.sum(1, keepdims=True)
-        for k in range(length[0] - 2, -1, -1):
-            b = (behind[: active[k + 1], k + 1] * score[: active[k + 1], k + 1]) @ step.T
-            behind[: active[k + 1], k] = b / b.sum(1, keepdims=True)
-        chance = ahead * behind
-        chance /= chance.sum(2, keepdims=True)
-        expected = np.stack([np.bincount(kind[inside], chance[..., c][inside], len(kinds)) for c in (0, 1)], 1)
-        joint = ahead[:, :-1, :, None] * step * (score * behind)[:, 1:, None, :]
-        joint /= joint.sum((2, 3), keepdims=True)
-        g_emit = bits.T @ (seen_emit - expected) / total - penalty * emit
-        g_move = (seen_move - joint[inside[:, 1:]].sum(0)) / pairs - penalty * move
-        speed_emit += g_emit**2
-        speed_move += g_move**2
-        emit, move = emit + 0.5 * g_emit / np.sqrt(speed_emit), move + 0.1 * g_move / np.sqrt(speed_move)
-    return LineField(emit, move)
+    weights, move = np.zeros(len(FEATURES)), np.zeros((2, 2))
+    if sequences:
+        counts = np.array([len(s) for s in sequences])
+        firsts = np.cumsum(counts) - counts
+        kinds, kind = np.unique(np.concatenate(sequences), return_inverse=True)
+        bits, label = _bits(kinds), np.repeat(np.array(labels), counts)
+        second = np.setdiff1d(np.arange(len(kind)), firsts)
+        seen = np.bincount(3 * label[second], minlength=4).reshape(2, 2)
+        speed_w, speed_m = np.full(weights.shape, 1e-8), np.full(move.shape, 1e-8)
+        for _ in range(steps):
+            evidence, stay = (bits @ weights)[kind], np.exp(move)
+            ahead, behind = messages(evidence, stay, firsts, counts)
+            missing = label - (1 - 1 / (1 + ahead * behind))
+            g_w = np.bincount(kind, missing, len(kinds)) @ bits / len(kind) - penalty * weights
+            g_m = (seen - expected_moves(evidence, stay, ahead, behind, second)) / max(1, len(second)) - penalty * move
+            speed_w += g_w**2
+            speed_m += g_m**2
+            weights, move = weights + g_w / np.sqrt(speed_w), move + 0.1 * g_m / np.sqrt(speed_m)
+    else:
+        weights[0] = 1
+    return LineField(np.stack([np.zeros_like(weights), weights], 1), move)
 
 
 STATISTICS = (

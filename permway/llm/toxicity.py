@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permway.llm.text import map_batches, texts
@@ -115,7 +115,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
                     counts[term] += times
             docs.update((term, toxic) for term in counts)
             for term, times in counts.items():
-                hits[term, toxic] += min(times, 5)
+                hits[term, toxic] += times
         keys = list(docs)
         return {
             "term": [k[0] for k in keys], "toxic": [k[1] for k in keys],
@@ -137,17 +137,16 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     return {r.term: r.strength for r in found.collect()}
 
 
-def with_features(docs: DataFrame, lexicon: dict[str, float], *extra: str) -> DataFrame:
-    """``doc_id``, the columns ``extra`` and the features of each row."""
+def with_features(docs: DataFrame, lexicon: dict[str, float], row: Column) -> DataFrame:
+    """``row``, whatever it holds of each document, and the features of its text."""
 
     def step(batch):
         strengths = Strengths(lexicon)
-        rows = [features(t.decode(), strengths) for t in texts(batch)]
-        return {c: batch.column(c) for c in ("doc_id", *extra)} | dict(zip(FEATURES, zip(*rows)))
+        values = [features(t.decode(), strengths) for t in texts(batch)]
+        return {"row": batch.column("row")} | dict(zip(FEATURES, zip(*values)))
 
-    rows = docs.select("doc_id", *dict.fromkeys(("text", *extra)))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in ("doc_id", *extra))
-    return map_batches(rows, step, f"{kept}, " + ", ".join(f"{f} double" for f in FEATURES))
+    rows = docs.select(row.alias("row"), "text")
+    return map_batches(rows, step, f"row {rows.schema['row'].dataType.simpleString()}, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
 def _assemble(rows: DataFrame) -> DataFrame:
@@ -171,7 +170,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     lexicon = learn_lexicon(sample.where("part < 2"))
     # At most max_docs rows of a few numbers: the trees are grown on a small local table.
-    rows = with_features(sample.where("part >= 2"), lexicon, "toxic", "part").toPandas()
+    rows = with_features(sample.where("part >= 2"), lexicon, F.struct("doc_id", "toxic", "part")).select("row.*", *FEATURES).toPandas()
     rows = rows.sort_values(["part", "doc_id", *FEATURES], ignore_index=True)
     if any(rows[rows.part == part].toxic.nunique() < 2 for part in (2, 3)):
         return ToxicityModel(lexicon, None, None, float(rows.toxic.mean()) if len(rows) else 0.0)
@@ -186,15 +185,25 @@ def _chance(rows: DataFrame) -> DataFrame:
     return rows.withColumn("chance", vector_to_array("probability")[1])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *extra: str) -> DataFrame:
-    """``doc_id``, the columns ``extra`` and ``score`` from 0 to 1, one row per input row.
-
-    A null text counts as empty and is scored like any other.
-    """
-    rows = with_features(docs, model.lexicon, *extra)
+def _scored(docs: DataFrame, model: ToxicityModel, row: Column) -> DataFrame:
+    """``row`` and ``score`` of each document."""
+    rows = with_features(docs, model.lexicon, row)
     if model.trees is None:
-        return rows.select("doc_id", *extra, F.lit(model.constant).alias("score"))
+        return rows.select("row", F.lit(model.constant).alias("score"))
     scored = model.calibration.transform(_chance(model.trees.transform(_assemble(rows))))
     # The trees' own chance breaks ties between texts on one step of the calibration.
     score = 0.98 * F.col("calibrated") + 0.02 * F.col("chance")
-    return scored.select("doc_id", *extra, F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
+    return scored.select("row", F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("score"))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` from 0 to 1, one row per input row.
+
+    A null text counts as empty and is scored like any other.
+    """
+    return _scored(docs, model, F.col("doc_id")).select(F.col("row").alias("doc_id"), "score")
+
+
+def drop_toxic_documents(docs: DataFrame, model: ToxicityModel, most: float) -> DataFrame:
+    """The rows of ``docs`` that score below ``most``, with all their columns, whatever these are called."""
+    return _scored(docs, model, F.struct("*")).where(F.col("score") < most).select("row.*")

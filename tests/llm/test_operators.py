@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -255,3 +256,9 @@ def test_common_sequences_are_left_out_of_block_keys():
     other = np.union1d(rng.integers(0, 2**64, 400, np.uint64), common[:40])
     assert not set(threshold.keys(other, common)) & set(threshold.keys(quoting, common))
     assert set(threshold.keys(own, common[:0])) == set(threshold.keys(own))
+
+
+def test_a_very_long_word_takes_time_in_proportion():
+    start = time.perf_counter()
+    (base, spans), = pii.find_spans(["é" * 1_000_000 + " ann@example.com"], pii.default_field())
+    assert [s[0] for s in base] == [1_000_001] and time.perf_counter() - start < 20
