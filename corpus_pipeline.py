@@ -26,9 +26,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose toxicity score is low."""
-    model = toxicity.train_toxicity(docs, read_table(spark, source_dir, "labels"))
-    columns = [c for c in docs.columns if c != "doc_id"]
-    return toxicity.score_toxicity(docs, model, *columns).where(F.col("score") < MOST_TOXIC).select(*docs.columns)
+    return toxicity.drop_toxic_documents(docs, toxicity.train_toxicity(docs, read_table(spark, source_dir, "labels")), MOST_TOXIC)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
