@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permway.llm.text import map_batches, texts
+from permway.llm.text import map_batches, slices, texts
 from permway.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
@@ -275,7 +275,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     place = docs.columns.index("text")
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             originals = batch.column("text").to_pylist()
             found = find_spans([t or "" for t in originals], default_field())
             clean = [None if t is None else redact(t, spans) for t, (_, spans) in zip(originals, found)]

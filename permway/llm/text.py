@@ -24,8 +24,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
-    """Apply ``step`` to each Arrow batch; it returns the columns of ``schema`` by name."""
+#: Rows of a batch whose texts are Python objects at one time.
+SLICE = 2000
+
+
+def slices(batch: pa.RecordBatch, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``size`` rows."""
+    return (batch.slice(k, size) for k in range(0, batch.num_rows, size))
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], dict | None], schema: str, size: int = SLICE
+) -> DataFrame:
+    """Apply ``step`` to at most ``size`` rows of an Arrow batch at a time; it returns the columns of ``schema`` by name."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
@@ -33,8 +44,8 @@ def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], dict | None],
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (columns := step(batch)):
+        for part in (part for batch in batches for part in slices(batch, size)):
+            if columns := step(part):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], f.type) for f in arrow], schema=arrow
                 )
@@ -47,8 +58,8 @@ def filter_batches(rows: DataFrame, keep: Callable[[pa.RecordBatch], list[bool]]
     ship_package(rows.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(keep(batch), pa.bool_()))
+        for part in (part for batch in batches for part in slices(batch)):
+            yield part.filter(pa.array(keep(part), pa.bool_()))
 
     return rows.mapInArrow(run, rows.schema)
 

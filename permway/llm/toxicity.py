@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from permway.llm.text import map_batches, texts
 
@@ -128,7 +129,7 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
     of = lambda column, toxic: F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0))
     ratio = (F.col("bad") + 0.1) / n[1] / ((F.col("good") + 1) / n[0])
     found = (
-        map_batches(rows.select("text", "toxic"), step, "term string, toxic int, docs long, hits long")
+        map_batches(rows.select("text", "toxic"), step, "term string, toxic int, docs long, hits long", size=10_000)
         .groupBy("term")
         .agg(of("docs", 1).alias("bad_docs"), of("hits", 1).alias("bad"), of("hits", 0).alias("good"))
         .where((F.col("bad_docs") >= MIN_TOXIC_DOCS) & (ratio >= MIN_RATIO) & (F.length("term") > 2))
@@ -139,14 +140,19 @@ def learn_lexicon(rows: DataFrame) -> dict[str, float]:
 
 def with_features(docs: DataFrame, lexicon: dict[str, float], row: Column) -> DataFrame:
     """``row``, whatever it holds of each document, and the features of its text."""
+    strengths = Strengths(lexicon)
+    rows = docs.select(row.alias("row"), "text")
+    kept = rows.schema["row"].dataType
+    inside = isinstance(kept, StructType) and "text" in kept.names  # then it isn't sent twice
 
     def step(batch):
-        strengths = Strengths(lexicon)
-        values = [features(t.decode(), strengths) for t in texts(batch)]
+        column = batch.column("row").field("text") if inside else batch.column("text")
+        values = [features(t or "", strengths) for t in column.to_pylist()]
         return {"row": batch.column("row")} | dict(zip(FEATURES, zip(*values)))
 
-    rows = docs.select(row.alias("row"), "text")
-    return map_batches(rows, step, f"row {rows.schema['row'].dataType.simpleString()}, " + ", ".join(f"{f} double" for f in FEATURES))
+    return map_batches(
+        rows.select("row") if inside else rows, step, f"row {kept.simpleString()}, " + ", ".join(f"{f} double" for f in FEATURES)
+    )
 
 
 def _assemble(rows: DataFrame) -> DataFrame:
