@@ -217,5 +217,6 @@ def range_minimum(
     levels = F.array(*(F.struct(F.lit(k).alias("level"), F.floor(F.col(pos) / _FAN**k).alias("block")) for k in range(_LEVELS)))
     blocks = rows.filter(F.col(value).isNotNull()).select(*keys, value, F.explode(levels).alias(_CHUNK)).groupBy(
         *keys, _CHUNK).agg(F.min(value).alias(out))
-    pieces = ranges.withColumn(_CHUNK, F.explode(_covering_blocks(F.col(span[0]), F.col(span[1]))))
+    # explode() would add filters that work the blocks out again; explode_outer() does not.
+    pieces = ranges.withColumn(_CHUNK, F.explode_outer(_covering_blocks(F.col(span[0]), F.col(span[1]))))
     return pieces.join(blocks, [*keys, _CHUNK]).groupBy(*ranges.columns).agg(F.min(out).alias(out))
