@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permway.llm.text import hash_windows, hash_words, map_batches, mix, texts
+from permway.llm.text import hash_windows, hash_words, map_batches, mix, slices, texts
 from permway.operators.components import connected_components
 from permway.session import new_work_root, ship_package
 
@@ -40,6 +40,8 @@ CLASS_RATIO = 1.5
 #: Children of a tree node, and most n-grams in one chunk of a block.
 FANOUT = 16
 CHUNK = 3_000_000
+#: Texts handled at one time where each gives hundreds of keys.
+KEYED = 250
 #: An n-gram is common if so many of the sampled documents have it; at most so many are noted.
 COMMON_SAMPLE = 10_000
 COMMON_IN = 5
@@ -139,11 +141,14 @@ class SignatureTree:
         self.threshold = threshold
         self.component = np.arange(len(sets))
         size = np.array([len(s) for s in self.sets])
-        width = 1 << max(8, int(size.max()).bit_length())
-        bits = np.zeros((len(sets), width), bool)
+        # One very long text among many short ones must not widen all bitmaps: they take no more room than the sets.
+        width = 1 << max(8, min(int(size.max()).bit_length(), int(64 * size.mean()).bit_length() - 1))
+        maps, row = np.empty((len(sets), width // 64), np.uint64), np.zeros(width, bool)
         for k, s in enumerate(self.sets):
-            bits[k, (s % np.uint64(width)).astype(np.int64)] = True
-        maps = np.packbits(bits, axis=1).view(np.uint64)
+            at = (s % np.uint64(width)).astype(np.int64)
+            row[at] = True
+            maps[k] = np.packbits(row).view(np.uint64)
+            row[at] = False
         # More n-grams than bits: so many can be shared beyond the shared bits.
         self.levels = [(maps, size, size, size - np.bitwise_count(maps).sum(1, dtype=np.int64))]
         while len(self.levels[-1][0]) > 1:
@@ -234,7 +239,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # each set once per task
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, KEYED)):
             out, names = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
             for text in texts(batch):
                 grams = shingles(text, width)
@@ -282,7 +287,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
 
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            row for batch in batches
+            row for whole in batches for batch in slices(whole, KEYED)
             for row in zip(*(batch.column(c).to_pylist() for c in ("component", "low", "high", "node")), texts(batch))
         )
         out: list[tuple] = []
