@@ -232,6 +232,24 @@ def test_wrapped_short_and_neighbouring_licence_notices_are_found(spark):
     ]
 
 
+def test_ordinary_licence_notices_outside_the_examples_are_named(spark):
+    notices = {
+        "Our scripts are offered under the GPLv3.": "GPL",
+        "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL",
+        "All sources in this folder are MIT licensed.": "MIT",
+        "You can use the maps under CC BY-SA 3.0 if you name us.": "CC-BY-SA",
+        "The parser is covered by the two-clause BSD licence.": "BSD",
+        "This file is part of the tool and is licensed under MPL 2.0!": "MPL",
+        "Linked parts fall under the GNU Lesser General Public License, version 3.": "LGPL",
+        "word " * 500 + "released under the MIT License " + "word " * 500: "MIT",
+    }
+    others = ["The bakery has a license to sell bread.", "Er fährt mit dem Zug.", "She left MIT in June.", "The permission of the owner is needed.", ""]
+    rows = licenses.find_licenses(table(spark, [*notices, *others]), licenses.train_classifier(spark)).collect()
+    assert {(r.doc_id, r.family) for r in rows} == set(enumerate(notices.values()))
+    assert all(0.5 <= r.chance <= 1 and r.line == 1 for r in rows)
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(9)
     words = ["".join(rng.choice(["lo", "mi", "ra", "ne"]) for _ in range(3)) for _ in range(60)]
