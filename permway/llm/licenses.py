@@ -34,7 +34,9 @@ NAMES = {
     "CC-BY-SA": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-3.0"),
     "CC-BY-NC": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-3.0"),
 }
-#: Sentences of the public licence texts that name no family.
+#: Names that are words of other languages too, or otherwise prove little alone, and how they stand in notices.
+WEAK_NAMES = {"MIT": ("MIT licensed", "under MIT", "under the MIT", "under a MIT", "under an MIT", "Identifier: MIT", "License: MIT")}
+#: Sentences of the public licence texts.
 TEXTS = {
     "Apache-2.0": (
         "You may not use this file except in compliance with the License",
@@ -175,7 +177,7 @@ def _template_words() -> tuple[Column, Column]:
     for family, called in NAMES.items():
         own = " ".join(plain(t) for t in (*called, *TEXTS.get(family, ()), *FRAMES)).split()
         words.append(F.array(*map(F.lit, sorted(set(own) - set(STOP_WORDS)))))
-        names.append(F.array(*(F.lit(f" {plain(n)} ") for n in called)))
+        names.append(F.array(*(F.lit(f" {plain(n)} ") for name in called for n in WEAK_NAMES.get(name, (name,)))))
     return F.array(*words), F.array(*names)
 
 

@@ -245,9 +245,10 @@ def test_ordinary_licence_notices_outside_the_examples_are_named(spark):
         "word " * 500 + "released under the MIT License " + "word " * 500: "MIT",
     }
     others = ["The bakery has a license to sell bread.", "Er fährt mit dem Zug.", "She left MIT in June.", "The permission of the owner is needed.", ""]
+    notices["er kam mit dem Zug " * 12 + "\nLicensed under the Apache License, Version 2.0."] = "Apache-2.0"
     rows = licenses.find_licenses(table(spark, [*notices, *others]), licenses.train_classifier(spark)).collect()
     assert {(r.doc_id, r.family) for r in rows} == set(enumerate(notices.values()))
-    assert all(0.5 <= r.chance <= 1 and r.line == 1 for r in rows)
+    assert all(0.5 <= r.chance <= 1 and r.line == 1 + (r.doc_id == len(notices) - 1) for r in rows)
 
 
 def test_toxicity_on_held_out_documents(spark):
