@@ -258,3 +258,24 @@ def test_key_check_moves_rows_of_repeated_keys_only(spark, most_broadcast):
     assert sorted(map(tuple, out.collect())) == [("tiles", 7, 3, 2), ("tiles", 8, 2, 1)]
     plan = out._jdf.queryExecution().sparkPlan().toString()
     assert ("BroadcastHashJoin" in plan) == (most_broadcast > 0)
+
+
+def test_gaps_are_filled_alike_whatever_the_block_size(spark):
+    rng = random.Random(5)
+    known = {(r, c): rng.uniform(1, 9) for r in range(23) for c in range(31) if rng.random() < 0.05}
+    cells = spark.createDataFrame([("a", r, c, z) for (r, c), z in known.items()], "sheet string, row int, col int, z double")
+    grids = spark.createDataFrame([("a", 0.0, 0.0, 31, 23)], "sheet string, ulx double, uly double, width int, height int")
+    want = {}
+    for r in range(23):
+        for c in range(31):
+            near = []
+            for down, right in ((0, -1), (0, 1), (-1, 0), (1, 0)):
+                near += [(d, z) for d in range(1, 7) if (z := known.get((r + d * down, c + d * right))) is not None][:1]
+            if (r, c) in known:
+                want[r, c] = known[r, c], False
+            elif near:
+                want[r, c] = sum(z / d for d, z in near) / sum(1 / d for d, _ in near), True
+    for side in (6, 8, 64):
+        got = {(x.row, x.col): (x.z, x.filled) for x in raster.fill_gaps(cells, grids, 6, side).collect()}
+        assert got.keys() == want.keys()
+        assert all(got[k][1] == want[k][1] and abs(got[k][0] - want[k][0]) < 1e-9 for k in want)
