@@ -6,7 +6,9 @@ Each document is the set of its word n-grams. The join has three steps:
    is cut into more than ``d`` parts, at least one part is the same in both sets.
    Each set therefore gives one key per part, and sets that share no key can't be
    linked. This finds every link; nothing is estimated. Sets connected by shared
-   keys form a block.
+   keys form a block. In a large collection, passages that texts have in common
+   join many of them into one block, though few are similar. Such a block is split:
+   sets that share a key stay together only if short sketches of them allow a link.
 2. **Trees.** Within a block, the leaves of a signature tree hold a bitmap of
    their n-grams and their size; inner nodes hold the OR of the bitmaps below
    and the range of sizes. Pairs of nodes are followed down from the root and
@@ -42,6 +44,8 @@ FANOUT = 16
 CHUNK = 3_000_000
 #: Texts handled at one time where each gives hundreds of keys.
 KEYED = 250
+#: Sets with one key that a task compares by their sketches; more of them stay together.
+COMPARED = 20_000
 #: An n-gram is common if so many of the sampled documents have it; at most so many are noted.
 COMMON_SAMPLE = 10_000
 COMMON_IN = 5
@@ -203,6 +207,53 @@ class SignatureTree:
             self.component[self.component == max(one, other)] = min(one, other)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """Parities of the numbers of n-grams that fall on each bit; there are about as many bits as n-grams.
+
+    Two sets differ in at least as many n-grams as their sketches do in bits.
+    """
+    width = 1 << max(6, int(len(grams) - 1).bit_length())
+    odd = np.bincount((grams % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def _folded(bits: bytes, width: int) -> np.ndarray:
+    """A sketch of ``width`` words of 64 bits made from one as wide or wider."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, width), axis=0)
+
+
+def possible_links(sketches: list[bytes], sizes: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """For each set the place of one that possible links connect it with, the same for all that are connected."""
+    part, whole = threshold.part, threshold.whole
+    group = np.full(len(sizes), -1)
+    order = np.argsort(sizes, kind="stable")
+    ordered, widths = sizes[order], np.array([len(s) // 8 for s in sketches])[order]
+    # Sets of one sketch width lie side by side; each width also has the sketches of larger sets, folded.
+    tables = {}
+    for width in np.unique(widths).tolist():
+        low = int(np.searchsorted(widths, width))
+        high = int(np.searchsorted(ordered, ordered[widths == width][-1] * whole // part, "right"))
+        tables[width] = low, np.stack([_folded(sketches[k], width) for k in order[low:high]])
+    left = np.ones(len(order), bool)
+    for first in range(len(order)):
+        if not left[first]:
+            continue
+        left[first], waiting = False, [first]
+        while waiting:
+            k = waiting.pop()
+            group[order[k]] = order[first]
+            low, high = np.searchsorted(ordered, [-(-ordered[k] * part // whole), ordered[k] * whole // part + 1])
+            near = low + np.flatnonzero(left[low:high])
+            for width in np.unique(np.minimum(widths[near], widths[k])).tolist():
+                start, table = tables[width]
+                at = near[np.minimum(widths[near], widths[k]) == width]
+                differ = np.bitwise_count(table[at - start] ^ table[k - start]).sum(1, dtype=np.int64)
+                at = at[(whole + part) * differ <= (whole - part) * (ordered[at] + ordered[k])]
+                left[at] = False
+                waiting += at.tolist()
+    return group
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -262,14 +313,17 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
             at = np.maximum.accumulate(np.where(new, np.arange(len(k)), -1))
             firsts = np.where(at >= 0, n[at], first if first is not None else 0)
             key, first = k[-1], firsts[-1]
-            pairs = np.unique(np.stack([firsts, n], 1)[firsts != n], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
+            more = firsts != n
+            yield pa.RecordBatch.from_arrays([pa.array(c[more]) for c in (k, firsts, n)], ["key", "src", "dst"])
 
-    shared = (
+    (
         docs.mapInArrow(keys, "key long, node long")
-        .repartition("key").sortWithinPartitions("key", "node").mapInArrow(edges, "src long, dst long")
+        .repartition("key").sortWithinPartitions("key", "node").mapInArrow(edges, "key long, src long, dst long")
+        .write.parquet(f"{folder}/shared")
     )
-    blocks = connected_components(shared)
+    shared = spark.read.parquet(f"{folder}/shared")
+    blocks = connected_components(shared.select("src", "dst"))
+    blocks = _split_blocks(docs, sets, shared, blocks, width, threshold, f"{folder}/blocks")
     # One document stands for all with its set.
     members = (
         sets.where("n_shingles > 0 and doc_id is not null")
@@ -317,6 +371,55 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: tuple[int, in
     )
 
 
+def _split_blocks(
+    docs: DataFrame, sets: DataFrame, shared: DataFrame, blocks: DataFrame, width: int, threshold: Threshold, folder: str
+) -> DataFrame:
+    """``blocks`` with those of more than one chunk split where no link is possible.
+
+    ``shared`` names, for each key of several sets, the first one (``src``) and each other one (``dst``).
+    """
+    spark = docs.sparkSession
+    one = sets.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
+    large = one.join(blocks, "node").groupBy("component").agg(F.sum("n").alias("n")).where(F.col("n") > CHUNK)
+    blocks.join(large.select("component", F.lit(True).alias("large")), "component", "left").write.parquet(f"{folder}/known")
+    known = spark.read.parquet(f"{folder}/known")
+    inside = known.where("large").select("node")
+    if inside.isEmpty():
+        return blocks
+
+    def sketched(batch):
+        return {"node": batch.column("node"), "sketch": [sketch(shingles(t, width)) for t in texts(batch)]}
+
+    picked = docs.join(one.join(inside, "node").select("doc_id", "node", "n"), "doc_id").dropDuplicates(["node"])
+    map_batches(picked.select("node", "text"), sketched, "node long, sketch binary", KEYED).write.parquet(f"{folder}/sketches")
+    sketches = spark.read.parquet(f"{folder}/sketches").join(one.select("node", "n"), "node")
+
+    # Many keys are shared by the same sets: these are compared once.
+    pairs = shared.join(inside.withColumnRenamed("node", "src"), "src", "left_semi")
+    groups = pairs.groupBy("key").agg(
+        F.min("src").alias("src"), F.count("*").alias("others"), F.sum(F.xxhash64("dst").cast("decimal(38,0)")).alias("names"))
+    chosen = groups.groupBy("src", "others", "names").agg(F.min("key").alias("key")).select("key", "others")
+    pairs = pairs.join(chosen, "key")
+    members = pairs.where(F.col("others") < COMPARED).select("key", F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("key", "node", "n", "sketch"))))
+        out: list[tuple] = []
+        for _, group in groupby(rows, key=lambda r: r[0]):
+            _, names, sizes, bits = zip(*group)
+            out += [(names[c], names[k]) for k, c in enumerate(possible_links(bits, np.array(sizes), threshold)) if k != c]
+            if len(out) > 50_000:
+                yield _table({"src": pa.int64(), "dst": pa.int64()}, out)
+                out = []
+        yield _table({"src": pa.int64(), "dst": pa.int64()}, out)
+
+    possible = members.join(sketches, "node").select("key", "node", "n", "sketch").repartition("key").sortWithinPartitions(
+        "key", "node").mapInArrow(compare, "src long, dst long")
+    kept = connected_components(possible.union(pairs.where(F.col("others") >= COMPARED).select("src", "dst")))
+    return known.where("large is null").select("node", "component").union(kept.select("node", "component"))
+
+
 def keep_one_of_each(docs: DataFrame, width: int = 5, similarity: tuple[int, int] = (8, 10)) -> DataFrame:
     """The documents, with all their columns, less those similar to one that stays.
 

@@ -281,3 +281,19 @@ def test_a_very_long_word_takes_time_in_proportion():
     start = time.perf_counter()
     (base, spans), = pii.find_spans(["é" * 1_000_000 + " ann@example.com"], pii.default_field())
     assert [s[0] for s in base] == [1_000_001] and time.perf_counter() - start < 20
+
+
+def test_sketches_part_sets_that_share_a_passage_but_lose_no_link():
+    rng = np.random.default_rng(3)
+    draw = lambda n: rng.integers(0, 2**64, n, np.uint64)
+    passage, threshold = draw(60), similarity.Threshold(8, 10)
+    sets = []
+    for k in range(40):
+        own = np.concatenate([passage, draw(60 + 20 * (k % 9))])
+        sets += [np.unique(own), np.unique(np.concatenate([own[: len(own) * 19 // 20], draw(len(own) // 20)]))]
+    found = similarity.possible_links([similarity.sketch(s) for s in sets], np.array([len(s) for s in sets]), threshold)
+    for a in range(len(sets)):
+        for b in range(a):
+            if threshold.links(len(sets[a]), len(sets[b]), len(np.intersect1d(sets[a], sets[b]))):
+                assert found[a] == found[b]
+    assert len(set(found)) == 40
