@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permway.operators import raster
+from permway.operators.numbering import checkpointed
 from permway.plans.network import RailNetwork
 from permway.plans.refresh import built_features, changed_routes, refresh_routes
 from permway.sources import osm, survey
@@ -26,12 +27,21 @@ from permway.sources.tables import SCHEMAS
 from permway.store import TableStore
 
 
+#: Size of a batch for folders with many waiting files. Every batch has fixed costs and
+#: rebuilds all that it touches, so many small ones take far longer than a few large ones.
+BATCH_BYTES = 2 << 30
+
+
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files, or folders of part files, in ``folder`` matching ``glob`` (default ``<table>*.parquet``)."""
+                files_per_batch: int = 1, batch_bytes: int | None = None) -> DataFrame:
+    """A stream over the Parquet files, or folders of part files, in ``folder`` matching ``glob`` (default ``<table>*.parquet``).
+
+    With ``batch_bytes`` a batch takes as many files as make up that size, whatever their number.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if batch_bytes is None else ("maxBytesPerTrigger", batch_bytes)
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(f"{folder}/{glob or f'{table}*.parquet'}")
     )
 
@@ -63,7 +73,8 @@ def run_batches(stream: DataFrame, store: TableStore, name: str,
 
 # --- ways ------------------------------------------------------------------------------
 
-def ingest_ways(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None) -> DataFrame:
+def ingest_ways(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None,
+                batch_bytes: int | None = None) -> DataFrame:
     """Merge way responses into the ways table: per way the earliest fetch wins, even one
     that arrives late. Also keeps the tag cast failure report current."""
     def handle(batch: DataFrame, _bid: int) -> None:
@@ -77,13 +88,14 @@ def ingest_ways(spark: SparkSession, folder: str, store: TableStore, glob: str |
         store.replace_keys("stream_ways", osm.typed_ways(merged), ["way_id"], keys)
         store.replace_keys("stream_way_tag_failures", osm.tag_cast_failures(merged), ["way_id"], keys)
 
-    run_batches(read_stream(spark, folder, "rail_ways", glob), store, "ways", handle)
+    run_batches(read_stream(spark, folder, "rail_ways", glob, batch_bytes=batch_bytes), store, "ways", handle)
     return store.read("stream_ways")
 
 
 # --- stations ----------------------------------------------------------------------------
 
-def ingest_stations(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None) -> DataFrame:
+def ingest_stations(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None,
+                    batch_bytes: int | None = None) -> DataFrame:
     """Merge station nodes and remove duplicates again over all candidates, so a late lower
     id can remove a station already stored."""
     def handle(batch: DataFrame, _bid: int) -> None:
@@ -96,14 +108,14 @@ def ingest_stations(spark: SparkSession, folder: str, store: TableStore, glob: s
         merged = store.write("stream_station_rows", osm.first_fetch(merged, "node_id"))
         store.write("stream_stations", osm.dedupe_stations(osm.station_candidates(merged)))
 
-    run_batches(read_stream(spark, folder, "station_nodes", glob), store, "stations", handle)
+    run_batches(read_stream(spark, folder, "station_nodes", glob, batch_bytes=batch_bytes), store, "stations", handle)
     return store.read("stream_stations")
 
 
 # --- relations -----------------------------------------------------------------------------
 
 def ingest_relations(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None,
-                     catalogue_id: int = osm.CATALOGUE_ID) -> DataFrame:
+                     catalogue_id: int = osm.CATALOGUE_ID, batch_bytes: int | None = None) -> DataFrame:
     """Hold relation rows until their catalogue page arrives, and keep the route index and
     route rails of affected routes current."""
     def handle(batch: DataFrame, _bid: int) -> None:
@@ -122,31 +134,33 @@ def ingest_relations(spark: SparkSession, folder: str, store: TableStore, glob:
         lines = osm.member_lines(classified, index)
         store.replace_keys("stream_route_rails", lines, ["route_id"], touched)
 
-    run_batches(read_stream(spark, folder, "rail_relations", glob), store, "relations", handle)
+    run_batches(read_stream(spark, folder, "rail_relations", glob, batch_bytes=batch_bytes), store, "relations", handle)
     return store.read("stream_route_index")
 
 
 # --- LiDAR ------------------------------------------------------------------------------------
 
-def ingest_lidar(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None) -> DataFrame:
+def ingest_lidar(spark: SparkSession, folder: str, store: TableStore, glob: str | None = None,
+                 batch_bytes: int | None = None) -> DataFrame:
     """Rebuild the tiles of every sheet that received points, from all its points so far."""
     def handle(batch: DataFrame, _bid: int) -> None:
         store.append_new("stream_lidar_points", batch.dropDuplicates(["sheet", "seq"]), ["sheet", "seq"], by=["sheet"])
         sheets = batch.select("sheet").distinct()
         pts = store.read_near("stream_lidar_points", sheets).join(sheets, "sheet", "left_semi")
-        grids = raster.sheet_grids(pts)
+        grids = checkpointed("grids", raster.sheet_grids(pts))
         cells = raster.rasterize(pts, grids)
         tiles = raster.tile(raster.fill_gaps(cells, grids), grids).select(
             "sheet", "br", "bc", "ulx", "uly", "width", "height", "values")
         store.replace_keys("stream_terrain_tiles", tiles, ["sheet"], sheets)
 
-    run_batches(read_stream(spark, folder, "lidar_points", glob), store, "lidar", handle)
+    run_batches(read_stream(spark, folder, "lidar_points", glob, batch_bytes=batch_bytes), store, "lidar", handle)
     return store.read("stream_terrain_tiles")
 
 
 # --- survey routes --------------------------------------------------------------------------------
 
-def ingest_route_deliveries(net: RailNetwork, folder: str, glob: str | None = None) -> DataFrame:
+def ingest_route_deliveries(net: RailNetwork, folder: str, glob: str | None = None,
+                            batch_bytes: int | None = None) -> DataFrame:
     """Validate arriving survey features, keep the current delivery per route and refresh
     the lines, segments and shares of routes whose current delivery changed."""
     store = net.store
@@ -166,7 +180,7 @@ def ingest_route_deliveries(net: RailNetwork, folder: str, glob: str | None = No
                                            candidates.select("route_id"))
         refresh_routes(net, processed, changed_routes(processed, built_features(net)))
 
-    run_batches(read_stream(net.spark, folder, "survey_routes", glob), store, "deliveries", handle)
+    run_batches(read_stream(net.spark, folder, "survey_routes", glob, batch_bytes=batch_bytes), store, "deliveries", handle)
     lines = store.read("route_lines")
     if lines is None:
         return net.spark.createDataFrame([], "route_id bigint, n_vertices int, "

@@ -164,3 +164,12 @@ def test_refresh_after_new_deliveries_equals_full_rebuild(spark):
     assert _rows(store.read(refresh.SEGMENTS), seg_cols) == _rows(full.way_segments(), seg_cols)
     tag_cols = ["route_id", "tag_value", "tag_portion"]
     assert _rows(store.read(refresh.TAGS), tag_cols) == _rows(full.route_tags(), tag_cols)
+
+
+def test_waiting_files_make_one_batch_up_to_a_size(spark):
+    source = data_dir("odd")
+    store = _store(spark)
+    got = ingest.ingest_ways(spark, _split("rail_ways", source, 4, True), store, batch_bytes=1 << 30)
+    assert store._versions("stream_ways") == [1]
+    net = RailNetwork(spark, source, _store(spark))
+    assert _rows(got, osm.WAY_COLUMNS) == _rows(net.ways(), osm.WAY_COLUMNS)
