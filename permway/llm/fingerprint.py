@@ -19,6 +19,8 @@ from permway.llm.text import map_batches, mix, texts
 WINDOW = 7
 SMALLEST_BLOCK = 4
 MOST_PIECES = 64
+#: Rows handled at one time, as each may have several texts.
+COMPARED = 500
 
 _DIGITS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+-", np.uint8)
 _VALUE = np.zeros(256, np.uint16)
@@ -129,7 +131,7 @@ def compare_fingerprints(rows: DataFrame, columns: dict[str, str], pairs: dict[s
             | {name: likeness(prints[a], prints[b]) for name, (a, b) in pairs.items()}
         )
 
-    return map_batches(rows, step, schema)
+    return map_batches(rows, step, schema, COMPARED)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
