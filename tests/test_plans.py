@@ -12,7 +12,7 @@ from permway.operators import raster
 from permway.operators.spatial import covering_tiles, radius_join
 from permway.plans import matching, stations
 from permway.plans.network import RailNetwork
-from permway.session import new_work_root
+from permway.session import apply_recommended_conf, new_work_root
 from permway.sources import osm
 from permway.sources.tables import read_table
 from permway.store import TableStore
@@ -82,3 +82,21 @@ def test_profile_filters_reach_the_scan(spark):
     pts = read_table(spark, data_dir("sf0.01"), "lidar_points").filter(F.col("sheet") == "HUBC00")
     text = plan_text(raster.sheet_grids(pts))
     assert "PushedFilters: [IsNotNull(sheet), EqualTo(sheet,HUBC00)]" in text
+
+
+def test_rows_that_grow_when_read_are_not_sent_to_every_task(spark, tmp_path):
+    apply_recommended_conf(spark)
+    spark.range(300).select("id", F.sequence(F.lit(0), F.lit(2000)).alias("n")).write.parquet(f"{tmp_path}/lines")
+    points = lambda: spark.read.parquet(f"{tmp_path}/lines").select("id", F.explode("n").alias("k"))
+    joined = points().join(points().withColumn("twice", 2 * F.col("k")), ["id", "k"]).agg(F.sum("twice"))
+    assert joined.first()[0] == 300 * 2000 * 2001
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_points_are_dealt_out_once_on_their_way_to_tiles(spark):
+    points = read_table(spark, data_dir("sf0.001"), "lidar_points")
+    grids = raster.sheet_grids(points).checkpoint()
+    blocks = raster.fill_gaps(raster.rasterize(points, grids, as_blocks=True), grids, as_blocks=True)
+    plan = assert_no_loops(raster.tile(blocks, grids)).splitlines()
+    shuffles = [line for line in plan if "hashpartitioning(" in line and "(_part#" not in line]  # that one has a row per sheet
+    assert len(shuffles) == 2  # of points, then of squares
