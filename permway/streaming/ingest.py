@@ -148,8 +148,8 @@ def ingest_lidar(spark: SparkSession, folder: str, store: TableStore, glob: str
         sheets = batch.select("sheet").distinct()
         pts = store.read_near("stream_lidar_points", sheets).join(sheets, "sheet", "left_semi")
         grids = checkpointed("grids", raster.sheet_grids(pts))
-        cells = raster.rasterize(pts, grids)
-        tiles = raster.tile(raster.fill_gaps(cells, grids), grids).select(
+        blocks = raster.rasterize(pts, grids, as_blocks=True)
+        tiles = raster.tile(raster.fill_gaps(blocks, grids, as_blocks=True), grids).select(
             "sheet", "br", "bc", "ulx", "uly", "width", "height", "values")
         store.replace_keys("stream_terrain_tiles", tiles, ["sheet"], sheets)
 

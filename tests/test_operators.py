@@ -279,3 +279,17 @@ def test_gaps_are_filled_alike_whatever_the_block_size(spark):
         got = {(x.row, x.col): (x.z, x.filled) for x in raster.fill_gaps(cells, grids, 6, side).collect()}
         assert got.keys() == want.keys()
         assert all(got[k][1] == want[k][1] and abs(got[k][0] - want[k][0]) < 1e-9 for k in want)
+
+
+def test_last_point_of_a_cell_wins_and_repeats_count_once_in_any_batch(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        points = [("a", 1, 0.0, 0.0, 5.0), ("a", 2, 1.0, -1.0, 6.0), ("a", 2, 1.0, -1.0, 6.0), ("a", 2, 1.0, -1.0, 6.0), ("a", 3, 2.0, -2.0, 7.0),
+                  ("a", 4, 700.0, -3.0, 8.0), ("a", 5, 701.0, -3.0, 0.0), ("b", 1, 9.0, 9.0, 4.0)]
+        df = spark.createDataFrame(points, "sheet string, seq long, x double, y double, z double")
+        got = {tuple(r) for r in raster.rasterize(df, raster.sheet_grids(df)).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == {("a", 0, 0, 7.0, 3), ("a", 0, 140, None, 2), ("b", 0, 0, 4.0, 1)}
