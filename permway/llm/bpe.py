@@ -37,6 +37,11 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def special_pattern(special: dict[str, int]) -> re.Pattern | None:
+    """Finds the special tokens of a vocabulary in a text; None if it has none."""
+    return re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+
+
 class Transducer:
     """Encoder and decoder for one merge list.
 
@@ -56,7 +61,7 @@ class Transducer:
         self._adjacent: dict[tuple[int, int], bool] = {}
         self._edges: tuple[dict, dict] = {}, {}
         self._chunks = _Chunks(self)
-        self._cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self._cut = special_pattern(special)
         self._pieces = regex.compile(PIECES)
 
     @classmethod

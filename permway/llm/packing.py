@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from permway.llm.bpe import PIECES, Transducer
-from permway.llm.text import texts
+from permway.llm.bpe import PIECES, Transducer, special_pattern
+from permway.llm.text import slices, texts
 from permway.session import ship_package
 
 CAPACITY = 2048
@@ -40,14 +40,15 @@ SCHEMA = (
 
 
 class _Encoder(Transducer):
-    """The same vocabulary, with chunks met for the first time encoded by tiktoken."""
+    """The same vocabulary, with texts encoded by tiktoken, which needs no tables and no memory of earlier words."""
 
     def __init__(self, vocabulary, merges, special):
-        super().__init__(vocabulary, merges, special)
+        self.special = special
+        self._cut = special_pattern(special)
         self._library = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=vocabulary, special_tokens={})
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        return array("I", self._library.encode_ordinary(chunk)).tobytes()
+    def _plain(self, text: str) -> bytes:
+        return array("I", self._library.encode_ordinary(text)).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -113,7 +114,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, e
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
         bins = Bins(capacity, TaskContext.get().partitionId() << 40)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
                 ids, start = encoder.encode(text.decode()) + end, 0

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -73,6 +74,23 @@ def test_packing_holds_every_token_once_without_padding(spark):
     assert zlib.crc32(np.array([1], np.uint32).tobytes()) in {r.ids_crc32 for r in rows if r.doc_id == 0}
 
 
+def test_packing_encodes_like_the_library_and_remembers_no_words():
+    from tokenizers import Tokenizer
+
+    library, own = Tokenizer.from_file(vocabulary()), packing._encoder(vocabulary())
+    rng = random.Random(3)
+    special = list(own.special)
+    parts = [*" aeth'sn\n\t.1é世\u00a0\u0085\x1c", *special, "  ", " the"]
+    for text in ["".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(500)]:
+        assert np.frombuffer(own.encode(text), np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    tracemalloc.start()
+    for k in range(200):
+        own.encode(" ".join(f"w{k}x{i}" for i in range(200)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 200_000
+
+
 def test_repeated_words_equal_a_count_of_all_windows():
     rng = random.Random(2)
     for _ in range(300):
