@@ -128,6 +128,13 @@ def test_merge_reverses_parts(spark):
     assert got[1][2] == 2.0  # the junction keeps the earlier part's point
 
 
+def test_routes_are_merged_in_several_tasks(spark):
+    df = spark.createDataFrame([(k, [[(0.0, 0.0), (1.0, float(k))]]) for k in range(40)],
+                               "route_id long, geom array<array<struct<x:double,y:double>>>")
+    tasks = merge.part_order(df).select("route_id", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 40 and len({r.task for r in tasks}) > 1
+
+
 def test_merge_rejects_gap_branch_ring(spark):
     assert _merge(spark, [[(0, 0, 0), (1, 0, 0)], [(2, 0, 0), (3, 0, 0)]]) == "gap"
     assert _merge(spark, [[(0, 0, 0), (1, 0, 0)], [(1, 0, 0), (2, 0, 0)], [(1, 0, 0), (1, 1, 0)]]) == "branch"
