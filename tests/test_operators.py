@@ -300,3 +300,19 @@ def test_last_point_of_a_cell_wins_and_repeats_count_once_in_any_batch(spark):
     finally:
         spark.conf.set(key, before)
     assert got == {("a", 0, 0, 7.0, 3), ("a", 0, 140, None, 2), ("b", 0, 0, 4.0, 1)}
+
+
+def test_points_are_sorted_by_square_not_one_by_one(spark):
+    rows = [("s", k, -900000.0 + k % 700, -1150000.0 - k % 300, 100.0 + k) for k in range(30000)]
+    points = spark.createDataFrame(rows, "sheet string, seq long, x double, y double, z double").coalesce(2)
+    packed = {}
+
+    def keep(name, df):
+        packed[name] = df.checkpoint()
+        return packed[name]
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    cells = raster.rasterize(points, raster.sheet_grids(points), materialize=keep)
+    assert cells.agg(F.sum("n_points")).first()[0] == 30000
+    assert packed["packed_cells"].count() <= 2 * 2  # the sheet has two squares, and two tasks read it
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
